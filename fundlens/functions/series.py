@@ -5,8 +5,10 @@ These helpers partition the window by the key *and* a coarse ordered chunk
 (for example the year of the date), and stitch the chunks together through a
 small per-chunk summary: chunk sizes give each chunk's starting row number, and
 each chunk's last row gives the first row of the next chunk its predecessor.
-The chunk columns must be ordered consistently with the row order, so that
-every row of an earlier chunk sorts before every row of a later one.
+The summary is aggregated from the chunked window's own output, which is
+already partitioned by key and chunk, so it costs no second scan or shuffle of
+the input. The chunk columns must be ordered consistently with the row order,
+so that every row of an earlier chunk sorts before every row of a later one.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from pyspark.sql import functions as F
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` treating NULL as equal to NULL; keeps left's columns."""
-    if not cols:
-        return left.crossJoin(right)
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
@@ -29,6 +29,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
+def chunk_offsets(local: DataFrame, keys: Sequence[str], chunks: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Per key and chunk: ``_offset``, the number of rows in the key's earlier chunks.
+
+    ``local`` carries ``_local_no`` numbered within key and chunk; ``extra``
+    aggregates are kept alongside (for example the chunk's last date).
+    """
+    sizes = local.groupBy(*keys, *chunks).agg(F.max("_local_no").alias("_n"), *extra)
+    before = Window.partitionBy(*keys).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,9 +54,7 @@ def number_rows(
     """
     local_w = Window.partitionBy(*keys, *chunks).orderBy(*order)
     local = df.withColumn("_local_no", F.row_number().over(local_w))
-    sizes = df.groupBy(*keys, *chunks).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, *chunks, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = chunk_offsets(local, keys, chunks)
     joined = _null_safe_join(local, offsets, [*keys, *chunks])
     return joined.withColumn(out, (F.col("_offset") + F.col("_local_no")).cast("int")).drop("_offset", "_local_no")
 
@@ -60,9 +69,9 @@ def previous_row(
 ) -> DataFrame:
     """Attach the previous row's ``values`` within ``keys`` in ``order``.
 
-    The first row of a key gets NULLs and ``has_prev = false``. Rows are ordered
-    by ``order`` and then by ``values``, so that the result does not depend on
-    how ties are broken.
+    The first row of a key gets NULLs and ``<prefix>exists = false``. Rows are
+    ordered by ``order`` and then by ``values``, so that the result does not
+    depend on how ties are broken.
     """
     total = [*order, *[v for v in values if v not in order]]
     order_cols = [F.col(c).asc_nulls_first() for c in total]
@@ -71,9 +80,7 @@ def previous_row(
     for v in values:
         local = local.withColumn(f"_lag_{v}", F.lag(v).over(local_w))
 
-    last = df.groupBy(*keys, *chunks).agg(
-        F.max_by(F.struct(*values), F.struct(*total)).alias("_last")
-    )
+    last = local.groupBy(*keys, *chunks).agg(F.max_by(F.struct(*values), "_local_no").alias("_last"))
     chunk_w = Window.partitionBy(*keys).orderBy(*chunks)
     carried = last.select(
         *keys,

@@ -159,11 +159,6 @@ def backfill_candidates(
     return inc.backfill_prices(_t(spark, root, "universe"), _t(spark, root, "stored_prices"), _t(spark, root, "price_bars"), start, end)
 
 
-def rebuilt_financials(spark: SparkSession, root: str) -> DataFrame:
-    """The financials table a full rebuild would write, without writing it."""
-    return norm.clean_financials(_extracted(spark, root))
-
-
 def load_status(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
     """Per ticker and dataset, the outcome a refresh run would report."""
     universe, facts = _t(spark, root, "universe"), _t(spark, root, "fact_entries")

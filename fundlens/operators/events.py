@@ -24,34 +24,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.exprs import pct
-from fundlens.functions.series import number_rows, previous_row
+from fundlens.functions.series import chunk_offsets, previous_row
 
 YEAR = "_year"
 
 
-def trading_day_index(prices: DataFrame) -> DataFrame:
-    """Number each ticker's stored bars from 1 in date order (``day_num``).
+def _numbering(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbered bars and the per-(ticker, year) summary they were stitched with.
 
-    Repeated rows of one day take consecutive numbers.
+    The summary holds each stored year's row offset, last bar date and the
+    previous stored year's last bar date; it is aggregated from the chunked
+    window's output, so the bars are scanned and shuffled once.
     """
     bars = prices.select("ticker", "trade_date", "close").withColumn(YEAR, F.year("trade_date"))
-    numbered = number_rows(bars, ["ticker"], [F.col("trade_date"), F.col("close").asc_nulls_first()], [YEAR], "day_num")
-    return numbered.select("ticker", "trade_date", "close", "day_num", YEAR)
+    w = Window.partitionBy("ticker", YEAR).orderBy(F.col("trade_date"), F.col("close").asc_nulls_first())
+    local = bars.withColumn("_local_no", F.row_number().over(w))
+    summary = chunk_offsets(local, ["ticker"], [YEAR], [F.max("trade_date").alias("_last")])
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy("ticker").orderBy(YEAR)))
+    numbered = local.join(summary.select("ticker", YEAR, "_offset"), ["ticker", YEAR]).select(
+        "ticker", "trade_date", "close", YEAR, (F.col("_offset") + F.col("_local_no")).cast("int").alias("day_num")
+    )
+    return numbered, summary
 
 
-def _year_spans(numbered: DataFrame) -> DataFrame:
-    """Per ticker and stored year: last bar date and the previous stored year's last date."""
-    years = numbered.groupBy("ticker", YEAR).agg(F.max("trade_date").alias("_last"))
-    w = Window.partitionBy("ticker").orderBy(YEAR)
-    return years.withColumn("_prev_last", F.lag("_last").over(w))
+def trading_day_index(prices: DataFrame) -> DataFrame:
+    """Number each ticker's stored bars from 1 in date order (``day_num``).
+
+    Repeated rows of one day take consecutive numbers.
+    """
+    return _numbering(prices)[0]
 
 
-def event_anchor_numbered(numbered: DataFrame, events: DataFrame) -> DataFrame:
-    """Anchors from an already numbered price table; see :func:`event_anchor`."""
+def _anchors(numbered: DataFrame, spans: DataFrame, events: DataFrame) -> DataFrame:
+    """Anchors from numbered bars and their per-year summary; see :func:`event_anchor`."""
     ev = events.select("event_date").where(F.col("event_date").isNotNull()).distinct()
-    spans = _year_spans(numbered)
-    ev_years = ev.select(F.year("event_date").alias("_ev_year"))
-    first_event_year = ev_years.agg(F.min("_ev_year").alias("_lo")).first()["_lo"]
+    first_event_year = ev.agg(F.min(F.year("event_date")).alias("_lo")).first()["_lo"]
     if first_event_year is None:
         return numbered.sparkSession.createDataFrame(
             [], "ticker string, event_date date, anchor_date date, day_num int"
@@ -70,19 +77,25 @@ def event_anchor_numbered(numbered: DataFrame, events: DataFrame) -> DataFrame:
     )
     wanted = hits.select("ticker", YEAR, "event_date")
     cand = numbered.join(wanted, ["ticker", YEAR]).where(F.col("trade_date") >= F.col("event_date"))
-    anchors = cand.groupBy("ticker", "event_date").agg(F.min(F.struct("trade_date", "day_num")).alias("_a"))
+    anchors = cand.groupBy("ticker", "event_date").agg(F.min(F.struct("trade_date", "day_num", "close")).alias("_a"))
     return anchors.select(
         "ticker", "event_date", F.col("_a.trade_date").alias("anchor_date"), F.col("_a.day_num").alias("day_num")
     )
 
 
+def _bars_by_day_num(numbered: DataFrame) -> DataFrame:
+    # Same columns as the anchor pass reads, so both share one exchange.
+    return numbered.select("ticker", F.col("day_num").alias("_target"), "trade_date", "close", YEAR)
+
+
 def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
     """Forward as-of join: per ticker and event, the first stored bar on or after it.
 
     However far away the bar is; no bar on or after the event means no row.
     ``day_num`` is the anchor's trading-day number (the first of repeats).
     """
-    return event_anchor_numbered(trading_day_index(prices), events)
+    numbered, spans = _numbering(prices)
+    return _anchors(numbered, spans, events)
 
 
 def event_returns(
@@ -98,8 +111,8 @@ def event_returns(
     ws = sorted({int(w) for w in windows})
     if not ws or ws[0] < 1:
         raise ValueError("windows must be at least 1")
-    numbered = trading_day_index(prices)
-    anchors = event_anchor_numbered(numbered, events)
+    numbered, spans = _numbering(prices)
+    anchors = _anchors(numbered, spans, events)
     # One target per anchor, window and side: the window list is a literal
     # array, exploded per anchor instead of joined.
     sides = F.explode(
@@ -113,8 +126,7 @@ def event_returns(
         F.col("_t.side").alias("side"),
         (F.col("day_num") + F.col("_t.window") * F.col("_t.side")).alias("_target"),
     )
-    bars = numbered.select("ticker", F.col("day_num").alias("_target"), "close")
-    hit = targets.join(bars, ["ticker", "_target"])
+    hit = targets.join(_bars_by_day_num(numbered), ["ticker", "_target"])
     paired = hit.groupBy("ticker", "event_date", "anchor_date", "window").agg(
         F.max(F.when(F.col("side") == -1, F.col("close"))).alias("price_before"),
         F.max(F.when(F.col("side") == 1, F.col("close"))).alias("price_after"),
@@ -183,13 +195,12 @@ def price_event_window_panel(prices: DataFrame, events: DataFrame, window: int =
     """Closes from ``window`` trading days before to after each anchor, per ticker and event."""
     if window < 0:
         raise ValueError("window must not be negative")
-    numbered = trading_day_index(prices)
-    anchors = event_anchor_numbered(numbered, events)
+    numbered, spans = _numbering(prices)
+    anchors = _anchors(numbered, spans, events)
     targets = anchors.select(
         "ticker", "event_date", "day_num", F.explode(F.sequence(F.lit(-window), F.lit(window))).alias("offset")
     ).withColumn("_target", F.col("day_num") + F.col("offset"))
-    bars = numbered.select("ticker", F.col("day_num").alias("_target"), "trade_date", "close")
-    return targets.join(bars, ["ticker", "_target"]).select(
+    return targets.join(_bars_by_day_num(numbered), ["ticker", "_target"]).select(
         "ticker", "event_date", F.col("offset").cast("int").alias("offset"), "trade_date", "close"
     )
 
