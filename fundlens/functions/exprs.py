@@ -27,11 +27,15 @@ def date_lit(value: DateLike) -> Column:
 def parse_date(col: Column | str) -> Column:
     """Parse ``yyyy-mm-dd`` text; absent or unreadable text gives NULL.
 
-    ``try_to_date`` keeps one bad entry from failing the whole job under ANSI
+    The text must have the ``yyyy-mm-dd`` shape (ten characters, dashes at
+    positions 5 and 8); ``try_cast`` then checks the digits and the calendar.
+    This is several times cheaper than pattern-based parsing on the largest
+    table, and a bad entry gives NULL instead of failing the job under ANSI
     mode.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(c, "yyyy-MM-dd")
+    shaped = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    return F.when(shaped, c.try_cast("date"))
 
 
 def pct(numerator: Column, denominator: Column) -> Column:

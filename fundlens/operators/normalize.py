@@ -47,6 +47,47 @@ def resolve_cik(universe: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def flatten_facts(docs: DataFrame) -> DataFrame:
+    """Unnest company-facts documents into one row per entry (the ``fact_entries`` shape).
+
+    Taxonomy, concept and unit come from the map keys; ``seq`` is the entry's
+    position in its (filer, taxonomy, concept, unit) array, which the
+    keep-first rule uses as its tie-break. Documents that failed to parse are
+    skipped (see :func:`corrupt_documents`). Each document is exploded inside
+    its own task; no step gathers documents.
+    """
+    ok = docs.where(F.col("_corrupt_record").isNull() & F.col("cik").isNotNull())
+    by_tax = ok.select("cik", F.explode("facts").alias("taxonomy", "concepts"))
+    by_tag = by_tax.select("cik", "taxonomy", F.explode("concepts").alias("tag", "concept"))
+    by_unit = by_tag.select("cik", "taxonomy", "tag", F.explode("concept.units").alias("unit", "entries"))
+    entries = by_unit.select("cik", "taxonomy", "tag", "unit", F.posexplode("entries").alias("seq", "e"))
+    return entries.select(
+        "cik",
+        "taxonomy",
+        "tag",
+        "unit",
+        F.col("seq").cast("int").alias("seq"),
+        F.col("e.start").alias("period_start"),
+        F.col("e.end").alias("period_end"),
+        F.col("e.val").alias("val"),
+        F.col("e.fy").alias("fy"),
+        F.col("e.fp").alias("fp"),
+        F.col("e.form").alias("form"),
+        F.col("e.filed").alias("filed"),
+        F.col("e.accn").alias("accn"),
+        F.col("e.frame").alias("frame"),
+    )
+
+
+def corrupt_documents(docs: DataFrame) -> DataFrame:
+    """Documents that did not parse, by file.
+
+    ``cik`` is selected too: Spark refuses a query over raw JSON that reads
+    only the corrupt-record column.
+    """
+    return docs.where(F.col("_corrupt_record").isNotNull()).select("source_file", "cik", "_corrupt_record")
+
+
 def derive_periods(facts: DataFrame) -> DataFrame:
     """Parse period dates and add ``duration_days`` (NULL for instant facts)."""
     start = parse_date("period_start")

@@ -12,6 +12,7 @@ moved past everything appended.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,7 @@ def refresh_financials(spark: SparkSession, landing: str, store: str) -> DataFra
     inp = Inputs.load(spark, landing, store)
     rows = norm.clean_financials(fact_batch(inp)).checkpoint(eager=True)
     append_rows(rows, store, "stored_financials")
-    _write_report(norm.missing_sources(inp.resolved(), inp.facts), store, "missing_sources", None)
+    _write_report(norm.missing_sources(inp.resolved(), inp.facts), store, "missing_sources", None, uuid.uuid4().hex[:12])
     return rows
 
 
@@ -103,24 +104,24 @@ def daily_refresh(spark: SparkSession, landing: str, store: str, as_of: DateLike
     """The scheduled entry point: prices, then financials, then the status report.
 
     Both batches are computed from the store as it was before the run and are
-    written by two separate appends. A stop between or during the appends is
-    repaired by rerunning: the watermarks exclude whatever was committed, and
-    each ticker's rows of a batch are written as one file.
+    written by two separate appends. The per-ticker status and the missing
+    sources are written before the appends, since they describe the store the
+    run started from. A stop between or during the appends is repaired by
+    rerunning: the watermarks exclude whatever was committed, and each ticker's
+    rows of a batch are written as one file.
     """
     checkpoint_dir(spark)
     inp = Inputs.load(spark, landing, store)
+    run_id = uuid.uuid4().hex[:12]
     prices = price_batch(inp, as_of)
     entries = fact_batch(inp)
-    financials = norm.clean_financials(entries).checkpoint(eager=True)
+    financials = norm.clean_financials(entries)
     resolved = inp.resolved()
-    status = inc.load_status(
-        inp.universe, resolved, inp.facts, inp.stored_prices, inp.stored_financials, prices, entries
-    ).checkpoint(eager=True)
-    missing = norm.missing_sources(resolved, inp.facts).checkpoint(eager=True)
+    status = inc.load_status(inp.universe, resolved, inp.facts, inp.stored_prices, inp.stored_financials, prices, entries)
+    status = _write_report(status, store, "load_status", as_of, run_id)
+    missing = _write_report(norm.missing_sources(resolved, inp.facts), store, "missing_sources", as_of, run_id)
     append_rows(prices, store, "stored_prices")
     append_rows(financials, store, "stored_financials")
-    _write_report(status, store, "load_status", as_of)
-    _write_report(missing, store, "missing_sources", as_of)
     return RefreshRun(prices, financials, status, missing)
 
 
@@ -155,8 +156,14 @@ def rebuild_financials(spark: SparkSession, landing: str, store: str) -> DataFra
     return scan_table(spark, store, "stored_financials")
 
 
-def _write_report(df: DataFrame, store: str, name: str, as_of: DateLike | None) -> None:
+def _write_report(df: DataFrame, store: str, name: str, as_of: DateLike | None, run_id: str) -> DataFrame:
+    """Write one run's report under ``<store>/<name>.parquet/run_id=<id>`` and read it back.
+
+    Rewriting the same run's folder replaces it, so a retried run leaves one copy.
+    """
     out = df
     if as_of is not None:
         out = out.withColumn("as_of", date_lit(as_of))
-    out.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(table_path(store, name))
+    path = f"{table_path(store, name)}/run_id={run_id}"
+    out.withColumn("written_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

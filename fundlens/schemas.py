@@ -98,6 +98,58 @@ POLICY_EVENTS = T.StructType(
     ]
 )
 
+# One company-facts document as the filing source delivers it: taxonomy ->
+# concept -> unit -> array of entries. Values are read as doubles (an integer
+# type would silently null a fractional amount).
+FACT_ENTRY_JSON = T.StructType(
+    [
+        T.StructField("start", T.StringType()),
+        T.StructField("end", T.StringType()),
+        T.StructField("val", T.DoubleType()),
+        T.StructField("accn", T.StringType()),
+        T.StructField("fy", T.IntegerType()),
+        T.StructField("fp", T.StringType()),
+        T.StructField("form", T.StringType()),
+        T.StructField("filed", T.StringType()),
+        T.StructField("frame", T.StringType()),
+    ]
+)
+COMPANY_FACTS_JSON = T.StructType(
+    [
+        T.StructField("cik", T.LongType()),
+        T.StructField("entityName", T.StringType()),
+        T.StructField(
+            "facts",
+            T.MapType(
+                T.StringType(),
+                T.MapType(
+                    T.StringType(),
+                    T.StructType(
+                        [
+                            T.StructField("label", T.StringType()),
+                            T.StructField("description", T.StringType()),
+                            T.StructField("units", T.MapType(T.StringType(), T.ArrayType(FACT_ENTRY_JSON))),
+                        ]
+                    ),
+                ),
+            ),
+        ),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
+# The ticker directory document: one object keyed by the entry's ordinal.
+TICKER_DIRECTORY_JSON = T.MapType(
+    T.StringType(),
+    T.StructType(
+        [
+            T.StructField("cik_str", T.LongType()),
+            T.StructField("ticker", T.StringType()),
+            T.StructField("title", T.StringType()),
+        ]
+    ),
+)
+
 TABLES: dict[str, T.StructType] = {
     "fact_entries": FACT_ENTRIES,
     "price_bars": PRICE_BARS,

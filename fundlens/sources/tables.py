@@ -127,6 +127,35 @@ def company_facts_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_company_facts_json(spark: SparkSession, path: str) -> DataFrame:
+    """Company-facts documents, one JSON document per file, with a declared schema.
+
+    Each file is read whole (a document spans many lines). A file that does not
+    parse keeps a row with ``_corrupt_record`` set and its ``source_file``, so
+    it can be reported instead of failing the load.
+    """
+    docs = (
+        spark.read.schema(schemas.COMPANY_FACTS_JSON)
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    return docs.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def read_ticker_directory_json(spark: SparkSession, path: str) -> DataFrame:
+    """The ticker directory document (one object keyed by ordinal) as directory rows."""
+    text = spark.read.text(path, wholetext=True)
+    entries = text.select(F.explode(F.from_json("value", schemas.TICKER_DIRECTORY_JSON)).alias("k", "e"))
+    return entries.select(
+        F.col("k").cast("long").alias("ordinal"),
+        F.col("e.cik_str").alias("cik_str"),
+        F.col("e.ticker").alias("ticker"),
+        F.col("e.title").alias("title"),
+    )
+
+
 def append_rows(df: DataFrame, root: str, name: str, cluster_by: str | None = "ticker") -> None:
     """Append a batch to a stored table; an empty batch writes nothing.
 

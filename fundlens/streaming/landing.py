@@ -95,8 +95,20 @@ def stream_price_landing(
             F.min(F.struct("fetched_at", "open", "high", "low", "close", "volume")).alias("_b")
         )
         first = first.select("ticker", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in PRICE_COLUMNS[2:]])
-        stored = scan_table(batch.sparkSession, store, "stored_prices", missing_ok=True).select("ticker", "trade_date")
-        new = first.join(stored, ["ticker", "trade_date"], "left_anti").checkpoint(eager=True)
+        first = first.checkpoint(eager=True)
+        span = first.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        # Only stored rows inside the batch's date span can collide; the range
+        # reaches the Parquet scan, and the semi-join keeps the anti-join's
+        # right side as small as the batch.
+        stored = (
+            scan_table(batch.sparkSession, store, "stored_prices", missing_ok=True)
+            .where(F.col("trade_date").between(span["lo"], span["hi"]))
+            .select("ticker", "trade_date")
+            .join(first.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_semi")
+        )
+        new = first.join(stored, ["ticker", "trade_date"], "left_anti")
         append_rows(new, store, "stored_prices")
 
     writer = bars.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
