@@ -159,11 +159,11 @@ def rebuild_financials(spark: SparkSession, landing: str, store: str) -> DataFra
 def _write_report(df: DataFrame, store: str, name: str, as_of: DateLike | None, run_id: str) -> DataFrame:
     """Write one run's report under ``<store>/<name>.parquet/run_id=<id>`` and read it back.
 
-    Rewriting the same run's folder replaces it, so a retried run leaves one copy.
+    The run folder is new to this run, so nothing existing is overwritten.
     """
     out = df
     if as_of is not None:
         out = out.withColumn("as_of", date_lit(as_of))
     path = f"{table_path(store, name)}/run_id={run_id}"
-    out.withColumn("written_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
+    out.withColumn("written_at", F.current_timestamp()).write.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -9,6 +9,8 @@ processing-time trigger as a long-running job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +42,53 @@ def _landing_stream(spark: SparkSession, landing: str, name: str, max_files: int
     return reader.parquet(path)
 
 
+def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
+    """Write one micro-batch under ``output/batch_id=N/run=<id>``, a folder new to this attempt.
+
+    Nothing is overwritten: a replayed batch lands in a second ``run`` folder,
+    and readers keep one committed run per batch.
+    """
+    df.write.parquet(f"{output.rstrip('/')}/batch_id={batch_id}/run={uuid.uuid4().hex}")
+
+
+def committed_batches(spark: SparkSession, output: str) -> list[tuple[int, str]]:
+    """``(batch_id, folder)`` of each batch's first committed run, in batch order.
+
+    A run counts once its ``_SUCCESS`` marker exists. The listing covers the
+    batch folders only, one entry per micro-batch.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found: list[tuple[int, str]] = []
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not (b.isDirectory() and name.startswith("batch_id=")):
+            continue
+        runs = sorted(
+            r.getPath().toString()
+            for r in fs.listStatus(b.getPath())
+            if r.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(r.getPath(), "_SUCCESS"))
+        )
+        if runs:
+            found.append((int(name.split("=", 1)[1]), runs[0]))
+    return sorted(found)
+
+
+def read_batches(spark: SparkSession, output: str, latest_only: bool = False) -> DataFrame | None:
+    """The committed micro-batches under ``output`` with their ``batch_id``."""
+    batches = committed_batches(spark, output)
+    if not batches:
+        return None
+    if latest_only:
+        batches = batches[-1:]
+    # One scan over the chosen run folders; batch_id and run come from the paths.
+    df = spark.read.option("basePath", output).parquet(*[folder for _, folder in batches])
+    return df.withColumn("batch_id", F.col("batch_id").cast("long")).drop("run")
+
+
 def stream_latest_close(
     spark: SparkSession,
     landing: str,
@@ -53,7 +102,8 @@ def stream_latest_close(
     Only bars with a real close count. The state per ticker is the maximum of
     ``(date, fetched_at, close)``, so a late row with an older date never
     replaces a newer day. The full per-ticker table is rewritten to ``output``
-    after each micro-batch; state survives restarts through ``checkpoint``.
+    after each micro-batch (as a new batch folder; read it with
+    :func:`read_latest_close`); state survives restarts through ``checkpoint``.
     """
     bars = _landing_stream(spark, landing, "price_bars", max_files)
     valid = bars.where(F.col("Close").isNotNull() & ~F.isnan("Close"))
@@ -65,7 +115,7 @@ def stream_latest_close(
     snapshot = latest.select("ticker", F.col("_m.d").alias("last_date"), F.col("_m.c").alias("last_close"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        write_batch(batch, output, batch_id)
 
     writer = snapshot.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -123,13 +173,13 @@ def frozen_watermarks(spark: SparkSession, landing: str, store: str, checkpoint:
     move its own cut-off.
     """
     path = f"{checkpoint.rstrip('/')}/_watermarks"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    saved = read_batches(spark, path)
+    if saved is None:
         universe = scan_table(spark, landing, "universe")
         stored = scan_table(spark, store, "stored_financials", missing_ok=True)
-        inc.financial_watermarks(universe, stored).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        write_batch(inc.financial_watermarks(universe, stored), path, 0)
+        saved = read_batches(spark, path)
+    return saved.where(F.col("batch_id") == 0).drop("batch_id")
 
 
 def stream_fact_entries(
@@ -148,9 +198,8 @@ def stream_fact_entries(
     keep-first choice per ticker, metric and period is streaming state (the
     minimum of ``(priority, seq, ...)``), so arrival order does not matter: a
     better entry arriving later replaces the earlier choice. Each micro-batch
-    writes its changed periods under ``output/batch_id=N`` (rewritten whole on
-    replay); :func:`read_streamed_financials` takes the newest version per
-    period.
+    writes its changed periods under ``output/batch_id=N``;
+    :func:`read_streamed_financials` takes the newest version per period.
     """
     universe = scan_table(spark, landing, "universe")
     directory = scan_table(spark, landing, "ticker_directory")
@@ -185,16 +234,26 @@ def stream_fact_entries(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        write_batch(batch, output, batch_id)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_latest_close(spark: SparkSession, output: str) -> DataFrame:
+    """The latest close per ticker: the last committed snapshot of :func:`stream_latest_close`."""
+    latest = read_batches(spark, output, latest_only=True)
+    if latest is None:
+        return spark.createDataFrame([], "ticker string, last_date date, last_close double")
+    return latest.drop("batch_id")
+
+
 def read_streamed_financials(spark: SparkSession, output: str) -> DataFrame:
     """The current streamed financials: the newest version of each period."""
-    versions = spark.read.parquet(output)
+    versions = read_batches(spark, output)
+    if versions is None:
+        return spark.createDataFrame([], schemas.STORED_FINANCIALS)
     key = ["ticker", "metric", "period_start", "period_end"]
     rest = [c for c in FIN_COLUMNS if c not in key]
     newest = versions.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))

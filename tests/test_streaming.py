@@ -57,7 +57,7 @@ def test_latest_close_state(spark, scratch):
     streams.stream_latest_close(spark, landing, out, ck, max_files=1).awaitTermination()
     _deliver(spark, landing, DELIVERIES[2])
     streams.stream_latest_close(spark, landing, out, ck, max_files=1).awaitTermination()
-    got = bag(spark.read.parquet(out).collect())
+    got = bag(streams.read_latest_close(spark, out).collect())
     assert got == bag([("AAA", d("2022-08-11"), 11.5), ("BBB", d("2022-08-15"), 15.0)])
 
 
