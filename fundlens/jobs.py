@@ -449,6 +449,11 @@ def landing_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return au.landing_redeliveries(_t(spark, root, "price_bars"))
 
 
+def stale_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Stored financial periods a full rebuild would add, change or drop."""
+    return au.stale_financials(_t(spark, root, "stored_financials"), norm.clean_financials(_extracted(spark, root)))
+
+
 def issuer_groups(spark: SparkSession, root: str) -> DataFrame:
     """Directory filers grouped through shared tickers."""
     return issuers.issuer_groups(_t(spark, root, "ticker_directory"))

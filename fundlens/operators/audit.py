@@ -328,3 +328,34 @@ def landing_redeliveries(bars: DataFrame) -> DataFrame:
         "last_fetched",
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("values_agree"),
     )
+
+
+def stale_financials(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Periods where the stored financials differ from a full rebuild.
+
+    The financial watermark is per ticker and strict, so a late metric, a
+    correction of an old period or the history of a newly mapped tag never
+    reaches the store by refresh. Comparing the store with a rebuild over all
+    filing entries shows what a rebuild would change: ``missing`` (in the
+    rebuild, not stored), ``changed`` (stored with another amount, fiscal year
+    or form) and ``not_in_filings`` (stored, but no longer produced). Stored
+    exact repeats are compared once.
+    """
+    key = ["ticker", "metric", "period_start", "period_end"]
+    s = stored.groupBy(*key).agg(
+        F.min(F.struct("amount", "fiscal_year_filed", "form")).alias("_lo"),
+        F.max(F.struct("amount", "fiscal_year_filed", "form")).alias("_hi"),
+    )
+    r = rebuilt.select(*key, F.struct("amount", "fiscal_year_filed", "form").alias("_new"))
+    both = s.join(r, key, "full_outer")
+    status = (
+        F.when(F.col("_lo").isNull(), F.lit("missing"))
+        .when(F.col("_new").isNull(), F.lit("not_in_filings"))
+        .when(~(F.col("_lo").eqNullSafe(F.col("_new")) & F.col("_hi").eqNullSafe(F.col("_new"))), F.lit("changed"))
+    )
+    return both.select(
+        *key,
+        F.col("_lo.amount").alias("stored_amount"),
+        F.col("_new.amount").alias("rebuilt_amount"),
+        status.alias("status"),
+    ).where(F.col("status").isNotNull())

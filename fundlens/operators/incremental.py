@@ -106,7 +106,10 @@ def backfill_prices(
     )
     rows = landed_to_rows(landed).join(universe_tickers(universe), "ticker", "left_semi")
     latest = latest_landing_per_day(rows)
-    stored_days = stored_prices.select("ticker", "trade_date")
+    # Only stored days inside the range can collide; the range reaches the scan.
+    stored_days = stored_prices.where(
+        (F.col("trade_date") >= date_lit(start)) & (F.col("trade_date") < date_lit(end))
+    ).select("ticker", "trade_date")
     return latest.join(stored_days, ["ticker", "trade_date"], "left_anti")
 
 
