@@ -36,7 +36,13 @@ def _numbering(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     previous stored year's last bar date; it is aggregated from the chunked
     window's output, so the bars are scanned and shuffled once.
     """
-    bars = prices.select("ticker", "trade_date", "close").withColumn(YEAR, F.year("trade_date"))
+    # The explicit not-null filter matches what every later join would infer,
+    # so all uses of the bars plan the same exchange and Spark runs it once.
+    bars = (
+        prices.select("ticker", "trade_date", "close")
+        .withColumn(YEAR, F.year("trade_date"))
+        .where(F.col("ticker").isNotNull() & F.col(YEAR).isNotNull())
+    )
     w = Window.partitionBy("ticker", YEAR).orderBy(F.col("trade_date"), F.col("close").asc_nulls_first())
     local = bars.withColumn("_local_no", F.row_number().over(w))
     summary = chunk_offsets(local, ["ticker"], [YEAR], [F.max("trade_date").alias("_last")])
