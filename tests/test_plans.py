@@ -69,3 +69,14 @@ def test_hot_ticker_is_numbered_by_many_tasks(spark):
         assert [n for _, n in got] == list(range(1, 20 * 365 + 1))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_event_study_shuffles_bars_once(spark, sf001):
+    """Every pass of the event study reads the one shuffle of (ticker, year) bars."""
+    df = jobs.event_study(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("+- == Initial Plan ==")[0]
+    bar_scans = [line for line in final.splitlines() if "FileScan parquet [ticker" in line and "close" in line]
+    assert len(bar_scans) == 1
+    assert "ReusedExchange [ticker" in final
