@@ -127,16 +127,19 @@ def company_facts_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_company_facts_json(spark: SparkSession, path: str) -> DataFrame:
-    """Company-facts documents, one JSON document per file, with a declared schema.
-
-    Each file is read whole (a document spans many lines). A file that does not
-    parse keeps a row with ``_corrupt_record`` set and its ``source_file``, so
-    it can be reported instead of failing the load.
+def read_company_facts_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Company-facts documents with a declared schema.
+
+    By default each line is one whole document, as the filing source delivers
+    them (minified, one per file) and as bulk exports pack many per file; such
+    files split across tasks. ``multi_line=True`` reads pretty-printed
+    documents, one per file. A document that does not parse keeps a row with
+    ``_corrupt_record`` set and its ``source_file``, so it can be reported
+    instead of failing the load.
     """
     docs = (
         spark.read.schema(schemas.COMPANY_FACTS_JSON)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(path)

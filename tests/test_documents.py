@@ -64,11 +64,20 @@ def test_facts_round_trip(spark, sf0001, scratch):
     # A made-up broken document: it is reported, not loaded.
     with open(os.path.join(scratch, "one", "CIK0000000001.json"), "w") as fh:
         fh.write('{"cik": 1, "facts": {"us-gaap": ')
-    docs = read_company_facts_json(spark, os.path.join(scratch, "one"))
+    docs = read_company_facts_json(spark, os.path.join(scratch, "one"), multi_line=True)
     flat = norm.flatten_facts(docs).select(*COLUMNS)
     assert bag(flat.collect()) == bag(distinct.select(*COLUMNS).collect())
     bad = norm.corrupt_documents(docs).collect()
     assert len(bad) == 1 and bad[0]["source_file"].endswith("CIK0000000001.json")
+    # The same documents one per line, as bulk files hold them.
+    lines = os.path.join(scratch, "lines")
+    os.makedirs(lines)
+    with open(os.path.join(lines, "part-0.json"), "w") as out:
+        for p in paths:
+            with open(p) as fh:
+                out.write(json.dumps(json.load(fh)) + "\n")
+    flat = norm.flatten_facts(read_company_facts_json(spark, lines)).select(*COLUMNS)
+    assert bag(flat.collect()) == bag(distinct.select(*COLUMNS).collect())
 
 
 def test_directory_document(spark, sf0001, scratch):
