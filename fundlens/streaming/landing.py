@@ -258,3 +258,20 @@ def read_streamed_financials(spark: SparkSession, output: str) -> DataFrame:
     rest = [c for c in FIN_COLUMNS if c not in key]
     newest = versions.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))
     return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest])
+
+
+def publish_streamed_financials(spark: SparkSession, output: str, store: str) -> DataFrame:
+    """Append the streamed periods that ``stored_financials`` does not hold yet.
+
+    Run it after a stream trigger (for example when an ``availableNow`` run
+    ends). The anti-join on the period key makes a rerun append nothing. A
+    period improved by a later arrival after it was published is not
+    rewritten; :func:`fundlens.operators.audit.stale_financials` shows such
+    periods and a rebuild replaces them. Returns the appended rows.
+    """
+    key = ["ticker", "metric", "period_start", "period_end"]
+    current = read_streamed_financials(spark, output)
+    stored = scan_table(spark, store, "stored_financials", missing_ok=True).select(*key)
+    new = current.join(stored, key, "left_anti").checkpoint(eager=True)
+    append_rows(new, store, "stored_financials")
+    return new

@@ -79,3 +79,6 @@ def test_fact_stream_order_does_not_matter(spark, scratch):
     streams.stream_fact_entries(spark, landing, store, out, ck, max_files=1).awaitTermination()
     got = [tuple(r) for r in streams.read_streamed_financials(spark, out).collect()]
     assert got == [("AAA", "Revenue", d("2021-01-01"), d("2021-12-31"), 100, 2021, "10-K")]
+    assert [tuple(r) for r in streams.publish_streamed_financials(spark, out, store).collect()] == got
+    assert streams.publish_streamed_financials(spark, out, store).collect() == []
+    assert scan_table(spark, store, "stored_financials").count() == 2
