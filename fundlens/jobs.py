@@ -22,6 +22,7 @@ from fundlens.operators import incremental as inc
 from fundlens.operators import issuers
 from fundlens.operators import normalize as norm
 from fundlens.plans import dashboard
+from fundlens.sources import fetch
 from fundlens.sources import tables as src
 
 AS_OF = inc.DEFAULT_AS_OF
@@ -140,6 +141,24 @@ def price_fetch_ranges(spark: SparkSession, root: str, as_of: DateLike = AS_OF)
     return inc.price_fetch_ranges(_t(spark, root, "universe"), _t(spark, root, "stored_prices"), as_of)
 
 
+def price_source_fetch(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
+    """The throttled request schedule of a refresh, one row per remote request.
+
+    Prices from each ticker's watermark, company facts for every resolved
+    filer and one directory request, each with its lane and send offset under
+    the sources' request limits. Pass it to :func:`fundlens.sources.fetch.run_fetches`
+    with a fetch function to download.
+    """
+    requests = fetch.fetch_requests(
+        _t(spark, root, "universe"),
+        _t(spark, root, "stored_prices"),
+        _t(spark, root, "ticker_directory"),
+        as_of,
+        schemas.PRICE_FLOOR,
+    )
+    return fetch.schedule_requests(requests)
+
+
 def new_prices(spark: SparkSession, root: str, as_of: DateLike = AS_OF) -> DataFrame:
     """Landed bars a price refresh would append, without writing them."""
     return inc.new_prices(_t(spark, root, "universe"), _t(spark, root, "stored_prices"), _t(spark, root, "price_bars"), as_of)
