@@ -350,6 +350,14 @@ def event_return_by_sector(spark: SparkSession, root: str, window: int = 5) -> D
     return ev.event_return_by_sector(prices, events, _t(spark, root, "companies"), window)
 
 
+def sector_event_returns_by_window(
+    spark: SparkSession, root: str, windows: Sequence[int] = (1, 5, 10, 20)
+) -> DataFrame:
+    """Average event return per sector and window length, over every event."""
+    prices, events = _prices_events(spark, root)
+    return ev.sector_event_returns_by_window(prices, events, _t(spark, root, "companies"), windows)
+
+
 def approx_event_return_quantiles(spark: SparkSession, root: str, window: int = 5) -> DataFrame:
     """Approximate quartiles of event returns per event."""
     return ev.approx_event_return_quantiles(*_prices_events(spark, root), window)
@@ -443,6 +451,11 @@ def revenue_tag_changeovers(spark: SparkSession, root: str) -> DataFrame:
     return au.revenue_tag_changeovers(_extracted(spark, root))
 
 
+def filer_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and fiscal year, the mapped tags with annual entries."""
+    return au.filer_tag_coverage(_extracted(spark, root))
+
+
 def unmapped_revenue_filers(spark: SparkSession, root: str) -> DataFrame:
     """Filers whose revenue sits only under unmapped tags."""
     return au.unmapped_revenue_filers(_t(spark, root, "fact_entries"))

@@ -359,3 +359,27 @@ def stale_financials(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.col("_new.amount").alias("rebuilt_amount"),
         status.alias("status"),
     ).where(F.col("status").isNotNull())
+
+
+def filer_tag_coverage(extracted: DataFrame, tag_map: Sequence[tuple[str, str, int]] = schemas.TAG_MAP) -> DataFrame:
+    """Per ticker and fiscal year, which mapped tags carry annual entries.
+
+    ``tags`` lists them sorted and comma-separated, ``revenue_tag`` is the
+    revenue tag the keep-first rule would use that year (NULL when no revenue
+    tag has an annual entry) and ``has_net_income`` says whether net income
+    does. A year whose revenue tag differs from the year before marks a
+    changeover; a year without revenue marks a gap in the revenue series.
+    Every group holds at most the mapped tags, so the grouping is bounded
+    whatever the filer's size.
+    """
+    revenue = [t for t, m, _ in tag_map if m == schemas.REVENUE]
+    income = [t for t, m, _ in tag_map if m == schemas.NET_INCOME]
+    prio = F.create_map(*[x for t, _, p in tag_map for x in (F.lit(t), F.lit(p))])
+    is_rev = F.col("tag").isin(revenue)
+    per = extracted.groupBy("ticker", F.col("fy_filed_in").alias("fiscal_year")).agg(
+        F.count(F.lit(1)).alias("annual_rows"),
+        F.array_join(F.array_sort(F.collect_set("tag")), ",").alias("tags"),
+        F.min(F.when(is_rev, F.struct(prio[F.col("tag")].alias("p"), F.col("tag").alias("t")))).alias("_r"),
+        F.max(F.col("tag").isin(income)).alias("has_net_income"),
+    )
+    return per.select("ticker", "fiscal_year", "annual_rows", "tags", F.col("_r.t").alias("revenue_tag"), "has_net_income")

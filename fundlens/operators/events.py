@@ -234,3 +234,34 @@ def daily_returns(prices: DataFrame) -> DataFrame:
         "trade_date",
         pct(F.col("close") - F.col("prev_close"), F.col("prev_close")).alias("pct_return"),
     )
+
+
+def sector_event_returns_by_window(
+    prices: DataFrame, events: DataFrame, companies: DataFrame, windows: Sequence[int] = (1, 5, 10, 20)
+) -> DataFrame:
+    """Average event return per sector and window length, over every event.
+
+    Compares short and long reactions by industry. ``n_tickers`` counts the
+    tickers with at least one return in the window, ``n_returns`` the returns
+    averaged (a zero close before the event gives none) and ``pct_positive``
+    the share of them above zero. A ticker with profiles in two sectors counts
+    in both; a repeated profile counts once; NULL sector is a group. Returns
+    are summed per ticker and window before the join to the profiles, so the
+    join and the final grouping see one row per ticker and window, not one per
+    event.
+    """
+    r = event_returns(prices, events, windows)
+    per_ticker = r.groupBy("window", "ticker").agg(
+        F.sum("pct_return").alias("_sum"),
+        F.count("pct_return").alias("_n"),
+        F.count(F.when(F.col("pct_return") > 0, True)).alias("_pos"),
+    )
+    profiles = companies.select("ticker", "sector").distinct()
+    joined = per_ticker.where(F.col("_n") > 0).join(profiles, "ticker")
+    out = joined.groupBy("window", "sector").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.sum("_n").alias("n_returns"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_return"),
+        pct(F.sum("_pos"), F.sum("_n")).alias("pct_positive"),
+    )
+    return out.select("window", "sector", "n_tickers", "n_returns", "avg_return", "pct_positive")

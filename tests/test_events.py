@@ -160,3 +160,35 @@ def test_quantiles_close_to_exact(spark):
         vals.sort()
         assert q[e]["n"] == len(vals)
         assert q[e]["p50"] in vals and q[e]["p25"] <= q[e]["p50"] <= q[e]["p75"]
+
+
+def test_sector_returns_by_window(spark):
+    days = ["2022-08-10", "2022-08-11", "2022-08-12", "2022-08-15", "2022-08-16", "2022-08-17", "2022-08-18"]
+    rows = [("AAA", d(x), 1.0, 1.0, 1.0, float(10 + i), 100) for i, x in enumerate(days)]
+    rows += [("BBB", d(x), 1.0, 1.0, 1.0, 5.0, 100) for x in days]
+    prices = table(spark, "stored_prices", rows)
+    events = _events(spark, ["2022-08-12", "2022-08-15", "2022-08-15"])
+    companies = table(
+        spark,
+        "companies",
+        [
+            ("AAA", "AAA Inc", "Tech"),
+            ("AAA", "AAA Inc", "Tech"),  # repeated profile counts once
+            ("AAA", "AAA Inc", "Energy"),  # second sector counts too
+            ("BBB", "BBB Inc", None),
+            ("CCC", "CCC Inc", "Tech"),  # no prices
+        ],
+    )
+    got = ev.sector_event_returns_by_window(prices, events, companies, windows=(1, 2)).collect()
+    w1 = (18.18 + 16.67) / 2
+    w2 = (40.0 + 36.36) / 2
+    assert bag(got) == bag(
+        [
+            (1, "Tech", 1, 2, w1, 100.0),
+            (1, "Energy", 1, 2, w1, 100.0),
+            (1, None, 1, 2, 0.0, 0.0),
+            (2, "Tech", 1, 2, w2, 100.0),
+            (2, "Energy", 1, 2, w2, 100.0),
+            (2, None, 1, 2, 0.0, 0.0),
+        ]
+    )

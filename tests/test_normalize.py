@@ -129,3 +129,27 @@ def test_clean_prices_keeps_every_row(spark):
     assert [r["close"] for r in got] == [None, 1.5, None]
     assert {r["trade_date"] for r in got} == {d("2024-01-02")}
     assert got[0].__fields__ == ["ticker", "trade_date", "open", "high", "low", "close", "volume", "fetched_at"]
+
+
+def test_filer_tag_coverage(spark):
+    from fundlens.operators.audit import filer_tag_coverage
+
+    entries = [
+        fact(1001, "Revenues", 0, "2021-01-01", "2021-12-31", 100, 2021),
+        fact(1001, "SalesRevenueNet", 1, "2021-01-01", "2021-12-31", 99, 2021),
+        fact(1001, "NetIncomeLoss", 2, "2021-01-01", "2021-12-31", 9, 2021),
+        fact(1001, "Revenues", 3, "2020-01-01", "2020-12-31", 90, 2021),  # comparative: dropped
+        fact(1001, "SalesRevenueNet", 0, "2022-01-01", "2022-12-31", 120, 2022),
+        fact(1001, "SalesRevenueNet", 0, "2022-01-01", "2022-12-31", 120, 2022),  # repeated row
+        fact(1001, "Revenues", 1, "2022-01-01", "2022-03-31", 30, 2022, form="10-Q"),  # quarterly: dropped
+        fact(1001, "NetIncomeLoss", 0, "2023-01-01", "2023-12-31", 5, 2023),
+    ]
+    resolved = spark.createDataFrame([("AAA", 1001), ("ZZZZ", None)], "ticker string, cik long")
+    got = filer_tag_coverage(norm.extract_financials(resolved, table(spark, "fact_entries", entries))).collect()
+    assert bag(got) == bag(
+        [
+            ("AAA", 2021, 3, "NetIncomeLoss,Revenues,SalesRevenueNet", "Revenues", True),
+            ("AAA", 2022, 2, "SalesRevenueNet", "SalesRevenueNet", False),
+            ("AAA", 2023, 1, "NetIncomeLoss", None, True),
+        ]
+    )
