@@ -152,11 +152,12 @@ def run_fetches(
 
     ``fetch`` receives the request as a dict of ``REQUEST_COLUMNS`` and returns
     the response text, or ``None`` when the source has nothing. ``start_at`` is
-    a Unix time the offsets count from (default: when the plan is built). Each
-    lane is handled by one task in schedule order and sends only on its own
-    slots; a lane that falls behind, or a retried task, takes the lane's next
-    free slot, so delays never raise the rate. Status is ``fetched``, ``empty`` or ``failed`` (the
-    exception text is kept). The result is lazy: write it once, for example to
+    a Unix time the offsets count from (default: when the plan is built). The
+    rows are hash-partitioned by lane into as many tasks as there are lanes
+    (two lanes that share a task are interleaved by send time), and a lane
+    sends only on its own slots: one that falls behind, or a retried task,
+    takes the lane's next free slot, so delays never raise the rate. Status is
+    ``fetched``, ``empty`` or ``failed`` (the exception text is kept). The result is lazy: write it once, for example to
     the landing folder, since every action sends the requests again.
     """
     t0 = time.time() if start_at is None else float(start_at)
