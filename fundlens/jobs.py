@@ -290,6 +290,11 @@ def sector_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
     return an.sector_revenue_totals(_t(spark, root, "stored_financials"), _t(spark, root, "companies"))
 
 
+def sector_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Average, median and positive share of net margins per sector and year."""
+    return an.sector_margin_trend(_t(spark, root, "stored_financials"), _t(spark, root, "companies"))
+
+
 def dashboard_render(
     spark: SparkSession,
     root: str,

@@ -276,6 +276,30 @@ def sector_revenue_totals(fin: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def sector_margin_trend(fin: DataFrame, companies: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Net margin across the tickers of each sector, per period-end year.
+
+    Shows whether an industry's profitability moves together: ``n_tickers``
+    and ``n_margins`` count what was measured, ``avg_margin`` and
+    ``median_margin`` summarise it and ``pct_positive`` is the share of
+    margins above zero. Margins pair revenue and income as
+    :func:`net_margin` does; a ticker with profiles in two sectors counts in
+    both, a repeated profile once, and NULL sector is a group. The median
+    comes from ``percentile_approx``: a bounded sketch per group merged across
+    partitions, so a sector holding most tickers is never gathered in one
+    place; its rank error is at most ``1 / accuracy`` of the count.
+    """
+    margins = _margin_rows(fin, None).where(F.col("margin_pct").isNotNull())
+    joined = margins.join(companies.select("ticker", "sector").distinct(), "ticker")
+    return joined.groupBy("sector", F.year("period_end").alias("year")).agg(
+        F.count_distinct("ticker").alias("n_tickers"),
+        F.count(F.lit(1)).alias("n_margins"),
+        F.avg("margin_pct").alias("avg_margin"),
+        F.percentile_approx("margin_pct", 0.5, accuracy).alias("median_margin"),
+        pct(F.count(F.when(F.col("margin_pct") > 0, True)), F.count(F.lit(1))).alias("pct_positive"),
+    )
+
+
 def resolve_range(prices: DataFrame, start: DateLike | None, end: DateLike | None) -> tuple[DateLike, DateLike]:
     """Fill an open range with the stored price date bounds (one small aggregate)."""
     if start is not None and end is not None:

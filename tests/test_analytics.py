@@ -145,3 +145,56 @@ def test_price_event_timeline_keeps_weekend_events(spark):
         ]
     )
     assert an.price_event_timeline(prices, events, ["ZZZ"], "2022-08-01", "2022-08-31").collect() == []
+
+
+def test_sector_margin_trend(fin, companies):
+    got = an.sector_margin_trend(fin, companies).collect()
+    # BBB 2020 has zero revenue (no margin) and BBB 2022 no income (unpaired): neither counts.
+    assert bag(got) == bag(
+        [
+            ("Tech", 2019, 1, 1, 10.0, 10.0, 100.0),
+            ("Tech", 2020, 1, 1, -10.0, -10.0, 0.0),
+            ("Tech", 2022, 2, 2, 17.5, 10.0, 100.0),
+            ("Energy", 2021, 1, 1, 40.0, 40.0, 100.0),
+        ]
+    )
+
+
+def test_sector_margin_trend_matches_exact_brute_force(spark):
+    import math
+    import random
+
+    rnd = random.Random(7)
+    sectors = ["Tech", "Energy", None]
+    profiles = [(f"T{i:03d}", "x", sectors[i % 3]) for i in range(60)]
+    profiles += [("T000", "x", "Energy"), ("T001", "x", "Energy")]  # second sector; first repeated
+    rows = []
+    for t, _, _ in profiles[:60]:
+        for year in range(2018, 2022):
+            if rnd.random() < 0.8:
+                s, e = d(f"{year}-01-01"), d(f"{year}-12-31")
+                rows.append((t, "Revenue", s, e, rnd.randint(1, 1000), year, "10-K"))
+                rows.append((t, "NetIncomeLoss", s, e, rnd.randint(-300, 300), year, "10-K"))
+    fin = table(spark, "stored_financials", rows)
+    got = {(r["sector"], r["year"]): tuple(r)[2:] for r in an.sector_margin_trend(fin, table(spark, "companies", profiles)).collect()}
+
+    amounts = {}
+    for t, metric, _, e, amount, _, _ in rows:
+        amounts.setdefault((t, e.year), {})[metric] = amount
+    by_group = {}
+    for t, sector in {(t, s) for t, _, s in profiles}:
+        for (tt, year), m in amounts.items():
+            if tt == t:
+                margin = float(round(m["NetIncomeLoss"] * 100 / m["Revenue"] + 0.0, 2))
+                by_group.setdefault((sector, year), []).append((t, margin))
+    assert set(got) == set(by_group)
+    for key, vals in by_group.items():
+        margins = sorted(v for _, v in vals)
+        n = len(margins)
+        median = margins[max(math.ceil(0.5 * n), 1) - 1]
+        positive = round(sum(v > 0 for v in margins) * 100 / n, 2)
+        n_tickers, n_margins, avg, med, pos = got[key]
+        assert (n_tickers, n_margins) == (len({t for t, _ in vals}), n)
+        assert avg == pytest.approx(sum(margins) / n)
+        assert med == median
+        assert pos == pytest.approx(positive, abs=0.01)
