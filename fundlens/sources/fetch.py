@@ -157,8 +157,9 @@ def run_fetches(
     (two lanes that share a task are interleaved by send time), and a lane
     sends only on its own slots: one that falls behind, or a retried task,
     takes the lane's next free slot, so delays never raise the rate. Status is
-    ``fetched``, ``empty`` or ``failed`` (the exception text is kept). The result is lazy: write it once, for example to
-    the landing folder, since every action sends the requests again.
+    ``fetched``, ``empty`` or ``failed`` (the exception text is kept). The
+    result is lazy: write it once, for example to the landing folder, since
+    every action sends the requests again.
     """
     t0 = time.time() if start_at is None else float(start_at)
     lanes = schedule.select("source", "lane").distinct().count()
@@ -189,7 +190,8 @@ def run_fetches(
                         status = "empty"
                 except Exception as exc:
                     status, error = "failed", f"{type(exc).__name__}: {exc}"
-                out.append({**request, "sent_at": pd.Timestamp(int(sent * 1_000_000), unit="us", tz="UTC"), "status": status, "body": body, "error": error})
+                sent_at = pd.Timestamp(int(sent * 1_000_000), unit="us", tz="UTC")
+                out.append({**request, "sent_at": sent_at, "status": status, "body": body, "error": error})
             yield pd.DataFrame(out, columns=FETCH_RESULT_SCHEMA.fieldNames())
 
     return ordered.mapInPandas(send, FETCH_RESULT_SCHEMA)
