@@ -142,3 +142,19 @@ def test_registered_schedule_matches_ranges_and_resolved_filers(spark, sf0001):
     assert {(r["ticker"], r["range_start"]) for r in got if r["kind"] == "bars"} == want_prices
     assert {(r["ticker"], r["cik_padded"]) for r in got if r["kind"] == "company_facts"} == want_facts
     assert sum(r["kind"] == "directory" for r in got) == 1
+
+
+def test_late_start_keeps_spacing_instead_of_bursting(spark):
+    import time
+
+    universe = spark.createDataFrame([(f"T{i:02d}", d("2020-01-01")) for i in range(24)], schemas.UNIVERSE)
+    stored, directory = table(spark, "stored_prices", []), table(spark, "ticker_directory", [])
+    requests = fetch.fetch_requests(universe, stored, directory, AS_OF, schemas.PRICE_FLOOR)
+    schedule = fetch.schedule_requests(requests, {"filings": 20.0, "prices": 20.0})
+    # Every slot is already due, as after a long stall or a task retry.
+    rows = fetch.run_fetches(schedule, _fake_fetch, start_at=time.time() - 60).collect()
+    assert len(rows) == 25
+    sent = sorted(r["sent_at"].timestamp() for r in rows if r["source"] == "prices")
+    assert len(sent) == 24
+    assert all(sent[i + 20] - sent[i] >= 1.0 - 0.05 for i in range(len(sent) - 20))
+    assert all(b - a >= 1 / 20 - 0.02 for a, b in zip(sent, sent[1:]))
