@@ -9,9 +9,9 @@ for once per run, not once per ticker).
 The sources cap how many requests a client may send per second. Instead of a
 single loop that sleeps between calls, the requests are planned as a
 DataFrame and spread over *lanes*: a source with a limit of ``r`` requests per
-second gets ``ceil(r)`` lanes, a request's lane comes from a hash of its key,
-and lane ``l`` sends its ``k``-th request at ``(l + k * lanes) / r`` seconds
-after the start. Those times are distinct multiples of ``1 / r``, so the
+second gets ``ceil(r)`` lanes, requests are ranked and dealt to the lanes in
+turn, and lane ``l`` sends its ``k``-th request at ``(l + k * lanes) / r``
+seconds after the start. Those times are distinct multiples of ``1 / r``, so the
 source never sees more than ``r`` requests in any second, whichever tasks run
 the lanes and however many executors there are. Only the lane count, not the
 number of tickers, bounds how many tasks send at once.
@@ -111,35 +111,52 @@ def lane_count(rate: float) -> int:
     return max(1, math.ceil(rate))
 
 
-def schedule_requests(requests: DataFrame, rates: Mapping[str, float] = SOURCE_RATES) -> DataFrame:
+def schedule_requests(
+    requests: DataFrame, rates: Mapping[str, float] = SOURCE_RATES, buckets: int = 256
+) -> DataFrame:
     """Give each request a lane and a send offset in seconds from the start.
 
     Adds ``lane``, ``lane_seq`` (position within the lane, from 0),
-    ``interval_s`` (the lane's spacing) and ``send_offset_s``. The directory
-    request of a source goes first in its lane. Requests of a source not in
-    ``rates`` fail the job rather than go out unthrottled.
+    ``interval_s`` (the lane's spacing) and ``send_offset_s``. Requests of a
+    source are ranked (the directory request first, then by ticker) and dealt
+    round-robin to the lanes, so lane lengths differ by at most one and the
+    run takes ``requests / rate`` seconds. The rank is computed without a
+    single ordered pass: requests are hashed into ``buckets``, each bucket is
+    numbered on its own, and a per-bucket count (at most ``buckets`` rows per
+    source, broadcast) gives each bucket's starting rank. Requests of a
+    source not in ``rates`` fail the job rather than go out unthrottled.
     """
     for r in rates.values():
         lane_count(r)
     known = F.create_map(*[x for s, r in rates.items() for x in (F.lit(s), F.lit(float(r)))])[F.col("source")]
     rate = F.coalesce(known, F.raise_error(F.concat(F.lit("no request rate for source "), F.col("source"))).cast("double"))
     lanes = F.create_map(*[x for s, r in rates.items() for x in (F.lit(s), F.lit(lane_count(r)))])[F.col("source")]
+    first = F.when(F.col("kind") == "directory", 0).otherwise(1)
     key = F.concat_ws("|", "kind", F.coalesce("ticker", F.lit("")), F.coalesce("cik_padded", F.lit("")))
     planned = requests.select(
         *REQUEST_COLUMNS,
         rate.alias("rate"),
         lanes.alias("lanes"),
-        F.pmod(F.xxhash64(key), lanes).cast("int").alias("lane"),
+        first.alias("_first"),
+        # The directory request sits in bucket 0 so that it ranks first.
+        (F.pmod(F.xxhash64(key), F.lit(buckets)) * first).alias("_b"),
     )
-    first = F.when(F.col("kind") == "directory", 0).otherwise(1)
-    order = Window.partitionBy("source", "lane").orderBy(first, "ticker", "kind", "cik_padded", "range_start")
-    seq = F.row_number().over(order) - 1
-    return planned.select(
+    sizes = planned.groupBy("source", "_b").count()
+    starts = sizes.select(
+        "source",
+        "_b",
+        (F.sum("count").over(Window.partitionBy("source").orderBy("_b")) - F.col("count")).alias("_start"),
+    )
+    within = Window.partitionBy("source", "_b").orderBy("_first", "ticker", "kind", "cik_padded", "range_start")
+    ranked = planned.join(F.broadcast(starts), ["source", "_b"]).withColumn(
+        "_rank", F.col("_start") + F.row_number().over(within) - 1
+    )
+    return ranked.select(
         *REQUEST_COLUMNS,
-        "lane",
-        seq.alias("lane_seq"),
+        F.pmod(F.col("_rank"), F.col("lanes")).cast("int").alias("lane"),
+        F.floor(F.col("_rank") / F.col("lanes")).cast("long").alias("lane_seq"),
         (F.col("lanes") / F.col("rate")).alias("interval_s"),
-        ((F.col("lane") + seq * F.col("lanes")) / F.col("rate")).alias("send_offset_s"),
+        (F.col("_rank") / F.col("rate")).alias("send_offset_s"),
     )
 
 

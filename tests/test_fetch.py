@@ -80,8 +80,10 @@ def test_schedule_keeps_every_source_under_its_rate(spark):
     directory = spark.createDataFrame([(i, 1000 + i, f"T{i:04d}", "x") for i in range(0, 500, 2)], schemas.TICKER_DIRECTORY)
     rates = {"filings": 10.0, "prices": 3.0}
     requests = fetch.fetch_requests(universe, stored, directory, AS_OF, schemas.PRICE_FLOOR)
-    rows = fetch.schedule_requests(requests, rates).collect()
+    rows = fetch.schedule_requests(requests, rates, buckets=16).collect()
     assert len(rows) == 500 + 250 + 1
+    again = fetch.schedule_requests(requests.repartition(7), rates, buckets=16).collect()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, rows), key=repr)
     for source, rate in rates.items():
         mine = [r for r in rows if r["source"] == source]
         slots = [round(r["send_offset_s"] * rate, 6) for r in mine]
@@ -94,8 +96,11 @@ def test_schedule_keeps_every_source_under_its_rate(spark):
             lanes[r["lane"]].append(r["lane_seq"])
         assert set(lanes) <= set(range(fetch.lane_count(rate)))
         assert all(sorted(v) == list(range(len(v))) for v in lanes.values())
+        # Slots are used without gaps, so lanes differ by at most one request.
+        assert sorted(slots) == list(range(len(slots)))
+        assert max(map(len, lanes.values())) - min(map(len, lanes.values())) <= 1
     (listing,) = [r for r in rows if r["kind"] == "directory"]
-    assert listing["lane_seq"] == 0
+    assert listing["send_offset_s"] == 0.0
 
 
 def test_unknown_source_fails_instead_of_going_out_unthrottled(spark):
