@@ -373,6 +373,11 @@ def price_event_window_panel(spark: SparkSession, root: str, window: int = 5) ->
     return ev.price_event_window_panel(*_prices_events(spark, root), window)
 
 
+def event_volume_ratio(spark: SparkSession, root: str, window: int = 5) -> DataFrame:
+    """Average volume after each event over the days before, per ticker."""
+    return ev.event_volume_ratio(*_prices_events(spark, root), window)
+
+
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close return of each stored day."""
     return ev.daily_returns(_t(spark, root, "stored_prices"))

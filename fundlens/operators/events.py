@@ -29,26 +29,28 @@ from fundlens.functions.series import chunk_offsets, previous_row
 YEAR = "_year"
 
 
-def _numbering(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbering(prices: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Numbered bars and the per-(ticker, year) summary they were stitched with.
 
     The summary holds each stored year's row offset, last bar date and the
     previous stored year's last bar date; it is aggregated from the chunked
-    window's output, so the bars are scanned and shuffled once.
+    window's output, so the bars are scanned and shuffled once. ``extra``
+    columns are carried along and also order repeated rows of one day.
     """
     # The explicit not-null filter matches what every later join would infer,
     # so all uses of the bars plan the same exchange and Spark runs it once.
     bars = (
-        prices.select("ticker", "trade_date", "close")
+        prices.select("ticker", "trade_date", "close", *extra)
         .withColumn(YEAR, F.year("trade_date"))
         .where(F.col("ticker").isNotNull() & F.col(YEAR).isNotNull())
     )
-    w = Window.partitionBy("ticker", YEAR).orderBy(F.col("trade_date"), F.col("close").asc_nulls_first())
+    order = [F.col("trade_date"), F.col("close").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in extra]]
+    w = Window.partitionBy("ticker", YEAR).orderBy(*order)
     local = bars.withColumn("_local_no", F.row_number().over(w))
     summary = chunk_offsets(local, ["ticker"], [YEAR], [F.max("trade_date").alias("_last")])
     summary = summary.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy("ticker").orderBy(YEAR)))
     numbered = local.join(summary.select("ticker", YEAR, "_offset"), ["ticker", YEAR]).select(
-        "ticker", "trade_date", "close", YEAR, (F.col("_offset") + F.col("_local_no")).cast("int").alias("day_num")
+        "ticker", "trade_date", "close", *extra, YEAR, (F.col("_offset") + F.col("_local_no")).cast("int").alias("day_num")
     )
     return numbered, summary
 
@@ -265,3 +267,45 @@ def sector_event_returns_by_window(
         pct(F.sum("_pos"), F.sum("_n")).alias("pct_positive"),
     )
     return out.select("window", "sector", "n_tickers", "n_returns", "avg_return", "pct_positive")
+
+
+def event_volume_ratio(prices: DataFrame, events: DataFrame, window: int = 5) -> DataFrame:
+    """Trading activity after each event relative to before, per ticker and event.
+
+    ``avg_volume_before`` averages the ``window`` stored trading days before
+    the anchor and ``avg_volume_after`` the anchor day and the ``window - 1``
+    after it; ``volume_ratio`` is after over before, rounded to 4 places
+    (NULL when the volume before is zero or unknown). There is no row unless
+    all ``2 * window`` days are stored; NULL volumes are left out of the
+    averages. Like the returns, each event's days are reached by equi-joins
+    on the trading-day number, so no ticker's history is gathered in one task.
+    """
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    numbered, spans = _numbering(prices, ("volume",))
+    anchors = _anchors(numbered, spans, events)
+    offsets = F.explode(F.sequence(F.lit(-window), F.lit(window - 1)))
+    targets = anchors.select("ticker", "event_date", "anchor_date", "day_num", offsets.alias("_o")).select(
+        "ticker",
+        "event_date",
+        "anchor_date",
+        (F.col("day_num") + F.col("_o")).alias("_target"),
+        (F.col("_o") >= 0).alias("_after"),
+    )
+    bars = numbered.select("ticker", F.col("day_num").alias("_target"), "volume")
+    hit = targets.join(bars, ["ticker", "_target"])
+    per = hit.groupBy("ticker", "event_date", "anchor_date").agg(
+        F.count(F.when(~F.col("_after"), True)).alias("_nb"),
+        F.count(F.when(F.col("_after"), True)).alias("_na"),
+        F.avg(F.when(~F.col("_after"), F.col("volume"))).alias("avg_volume_before"),
+        F.avg(F.when(F.col("_after"), F.col("volume"))).alias("avg_volume_after"),
+    )
+    full = per.where((F.col("_nb") == window) & (F.col("_na") == window))
+    return full.select(
+        "ticker",
+        "event_date",
+        "anchor_date",
+        "avg_volume_before",
+        "avg_volume_after",
+        F.round(F.try_divide(F.col("avg_volume_after"), F.col("avg_volume_before")), 4).alias("volume_ratio"),
+    )

@@ -192,3 +192,22 @@ def test_sector_returns_by_window(spark):
             (2, None, 1, 2, 0.0, 0.0),
         ]
     )
+
+
+def test_event_volume_ratio(spark):
+    days = ["2022-08-10", "2022-08-11", "2022-08-12", "2022-08-15", "2022-08-16", "2022-08-17", "2022-08-18"]
+    rows = [("AAA", d(x), 1.0, 1.0, 1.0, 10.0, 100 * (i + 1)) for i, x in enumerate(days)]
+    rows += [("BBB", d(x), 1.0, 1.0, 1.0, 5.0, 0 if i < 3 else 50) for i, x in enumerate(days)]
+    prices = table(spark, "stored_prices", rows)
+    events = _events(spark, ["2022-08-11", "2022-08-13", "2022-08-17", "2022-08-18"])
+    got = ev.event_volume_ratio(prices, events, window=2).collect()
+    # 08-11 lacks a second day before and 08-18 a second day after; BBB's zero volume before gives NULL.
+    assert bag(got, 4) == bag(
+        [
+            ("AAA", d("2022-08-13"), d("2022-08-15"), 250.0, 450.0, 1.8),
+            ("AAA", d("2022-08-17"), d("2022-08-17"), 450.0, 650.0, 1.4444),
+            ("BBB", d("2022-08-13"), d("2022-08-15"), 0.0, 50.0, None),
+            ("BBB", d("2022-08-17"), d("2022-08-17"), 50.0, 50.0, 1.0),
+        ],
+        4,
+    )
