@@ -117,7 +117,8 @@ def schedule_requests(
     """Give each request a lane and a send offset in seconds from the start.
 
     Adds ``lane``, ``lane_seq`` (position within the lane, from 0),
-    ``interval_s`` (the lane's spacing) and ``send_offset_s``. Requests of a
+    ``interval_s`` (the lane's spacing), ``send_offset_s`` and ``lanes`` (the
+    source's lane count). Requests of a
     source are ranked (the directory request first, then by ticker) and dealt
     round-robin to the lanes, so lane lengths differ by at most one and the
     run takes ``requests / rate`` seconds. The rank is computed without a
@@ -157,6 +158,7 @@ def schedule_requests(
         F.floor(F.col("_rank") / F.col("lanes")).cast("long").alias("lane_seq"),
         (F.col("lanes") / F.col("rate")).alias("interval_s"),
         (F.col("_rank") / F.col("rate")).alias("send_offset_s"),
+        F.col("lanes"),
     )
 
 
@@ -191,14 +193,22 @@ def run_fetches(
                 step = req["interval_s"]
                 phase = req["send_offset_s"] - req["lane_seq"] * step
                 # The lane's slots are phase + k * step. A late or retried lane
-                # takes its next free slot, never one between slots.
-                late = math.ceil((time.time() - t0 - phase) / step - 1e-9)
-                k = max(req["lane_seq"], used.get(lane, -1) + 1, late)
+                # takes its next free slot, never one between slots; a slot
+                # missed by more than a quarter of the source's spacing (a
+                # pause while waiting) is given up for the next one.
+                slack = step / req["lanes"] / 4
+                k = max(req["lane_seq"], used.get(lane, -1) + 1)
+                while True:
+                    late = math.ceil((time.time() - t0 - phase) / step - 1e-9)
+                    k = max(k, late)
+                    wait = t0 + phase + k * step - time.time()
+                    if wait > 0:
+                        time.sleep(wait)
+                    sent = time.time()
+                    if sent - (t0 + phase + k * step) <= slack:
+                        break
+                    k += 1
                 used[lane] = k
-                wait = t0 + phase + k * step - time.time()
-                if wait > 0:
-                    time.sleep(wait)
-                sent = time.time()
                 request = {c: req[c] for c in REQUEST_COLUMNS}
                 status, body, error = "fetched", None, None
                 try:
