@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (runtime broadcast of small
@@ -27,15 +30,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it. It must be
-    set; the library never falls back to a machine-local folder.
+    Jobs that cut lineage or keep streaming progress write below it. On a cluster it
+    must be set. On a ``local`` master, where the driver and the tasks are one process,
+    an unset folder becomes a new temporary one.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return d
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+            folder = tempfile.mkdtemp(prefix="fundlens-checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
