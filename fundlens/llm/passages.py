@@ -26,6 +26,11 @@ PERIOD = 7
 COVER = (0, 1, 3)  # every remainder modulo 7 is a difference of two of these
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The high half of each hash."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _anchors(words: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the anchors of a batch and their hashes."""
     length = size - PERIOD + 1
@@ -34,10 +39,15 @@ def _anchors(words: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, words.hashes(at, length)
 
 
-def _marks(batch: pa.RecordBatch, name: str) -> np.ndarray:
+def _digests(words: WordBatch, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """96 hash bits of each window, as 64 and 32."""
+    return words.hashes(at, size, 1), _short(words.hashes(at, size, 2))
+
+
+def _marks(batch: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
     """All hashes in a column of binary arrays, sorted."""
     held = [x for row in batch.column(name).to_pylist() if row for x in row]
-    return np.unique(np.frombuffer(b"".join(held), np.uint64))
+    return np.unique(np.frombuffer(b"".join(held), kind))
 
 
 def _within(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -48,15 +58,23 @@ def _within(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def _removal_keys(first: np.ndarray, second: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """One hash for a window (128 bits) and the document it is removed from."""
+    """One hash for a window and the document it is removed from."""
     return mix(first + mix(second + mix(doc.view(np.uint64))))
 
 
+def _with_id(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").where("doc_id is not null")
+
+
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).cast(pa.int64()).fill_null(0).to_numpy()
+
+
 def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
     """``doc_id`` and ``removed``: hashes of its windows that a smaller ``doc_id`` has too."""
     if size < PERIOD:
         raise ValueError(f"size must be {PERIOD} or more")
-    given = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    given = _with_id(docs)
     n = blocks.bucket_count(given, "text", 24_000_000)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +82,10 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
         for batch in batches:
             words = WordBatch(batch.column(1), known)
             at, hashes = _anchors(words, size)
-            yield blocks.deal(hashes % np.uint64(n), hash=hashes, doc=batch.column(0).to_numpy()[words.owner[at]])
+            yield blocks.deal(hashes % np.uint64(n), hash=_short(hashes), doc=_ids(batch)[words.owner[at]])
 
     def shared(table: pa.Table) -> pa.Table:
-        hashes, doc = blocks.gather(table, "hash", np.uint64), blocks.gather(table, "doc", np.int64)
+        hashes, doc = blocks.gather(table, "hash", np.uint32), blocks.gather(table, "doc", np.int64)
         order = np.argsort(hashes)
         hashes, doc = hashes[order], doc[order]
         starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.empty(0, int)
@@ -83,16 +101,16 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
             words = WordBatch(batch.column(1), known)
             at, hashes = _anchors(words, size)
             hits = np.zeros(len(words.ids) + PERIOD + 1, np.int64)
-            hits[at[_within(hashes, _marks(batch, "anchors"))] + 1] = 1
+            hits[at[_within(_short(hashes), _marks(batch, "anchors", np.uint32))] + 1] = 1
             hits = np.cumsum(hits)
             at = words.windows(size)
             at = at[hits[at + PERIOD] > hits[at]]
-            first, second = words.hashes(at, size, 1), words.hashes(at, size, 2)
-            doc = batch.column(0).to_numpy()[words.owner[at]]
+            first, second = _digests(words, at, size)
+            doc = _ids(batch)[words.owner[at]]
             yield blocks.deal(first % np.uint64(n), first=first, second=second, doc=doc)
 
     def later(table: pa.Table) -> pa.Table:
-        first, second = blocks.gather(table, "first", np.uint64), blocks.gather(table, "second", np.uint64)
+        first, second = blocks.gather(table, "first", np.uint64), blocks.gather(table, "second", np.uint32)
         doc = blocks.gather(table, "doc", np.int64)
         order = np.lexsort((doc, second, first))
         first, second, doc = first[order], second[order], doc[order]
@@ -134,13 +152,13 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
         known = WordIds()
         for batch in batches:
             words = WordBatch(batch.column(1), known)
-            doc = batch.column(0).cast(pa.int64()).fill_null(0).to_numpy()
+            doc = _ids(batch)
             affected = pc.is_valid(batch.column("removed")).to_numpy(zero_copy_only=False)
             at = words.windows(size)
             at = at[affected[words.owner[at]]]
-            keys = _removal_keys(words.hashes(at, size, 1), words.hashes(at, size, 2), doc[words.owner[at]])
+            keys = _removal_keys(*_digests(words, at, size), doc[words.owner[at]])
             edges = np.zeros(len(words.ids) + size + 1, np.int64)
-            hit = at[_within(keys, _marks(batch, "removed"))]
+            hit = at[_within(keys, _marks(batch, "removed", np.uint64))]
             edges[hit] += 1
             edges[hit + size] -= 1
             covered = np.cumsum(edges)[: len(words.ids)] > 0
@@ -148,8 +166,9 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
             texts = []
             for own, start, gone in zip(words.words, words.starts.tolist(), removed.tolist(), strict=True):
                 texts.append(b" ".join(compress(own, ~covered[start : start + len(own)]) if gone else own).decode())
-            yield pa.record_batch([batch.column(0), pa.array(words.sizes), pa.array(removed), pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
+            yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(words.sizes), pa.array(removed), pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    given = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = given.join(repeated_windows(docs, size), "doc_id", "left")
+    marked = _with_id(docs).join(repeated_windows(docs, size), "doc_id", "left")  # shuffles the texts as repeated_windows does: once
+    without_id = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<binary>"))
+    marked = marked.unionAll(without_id)
     return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
