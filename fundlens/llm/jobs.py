@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import lines, packing, passages, simhash
+from fundlens.llm import labelled, leaks, lines, packing, passages, quality, simhash, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -16,6 +16,27 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, root: str, most: int = 3000) -> toxicity.Model:
+    """Trained on up to ``most`` labelled documents of each kind; every fourth fold is held out."""
+    labels = _table(spark, root, "labels").where(labelled.fold(F.col("doc_id"), 4) != 2)
+    return toxicity.train(*labelled.sample(_table(spark, root, "documents"), labels, "toxic", most))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document and whether training held it out."""
+    scored = toxicity.score(_table(spark, root, "documents"), toxicity_model(spark, root))
+    held_out = F.coalesce(labelled.fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, root: str, most: int = 3000) -> DataFrame:
+    """Quality score of every document and whether training held it out (every fifth fold)."""
+    docs, fold = _table(spark, root, "documents"), labelled.fold(F.col("doc_id"), 5)
+    labels = _table(spark, root, "labels").where(fold != 0)
+    scored = quality.score(docs, quality.train(*labelled.sample(docs, labels, "quality", most)))
+    return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, root, "documents"), shingle=3, radius=3)
@@ -27,6 +48,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item or an edited copy of one, with the item and its edits."""
+    return leaks.benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens, sources mixed by their share of tokens.
 
