@@ -42,7 +42,8 @@ class PlainWords(WordIds):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word.lower().strip(self.MARKS) or word)
+        low = word.lower() if word.isascii() else word.decode().lower().encode()
+        self[word] = value = xxhash.xxh3_64_intdigest(low.strip(self.MARKS) or word)
         return value
 
 
