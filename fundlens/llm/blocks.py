@@ -10,13 +10,26 @@ batch has for one bucket, as bytes; Spark shuffles the rows by bucket, and
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 6_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones of about ``most`` bytes of text, so that their words fit in memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)
+        part = np.cumsum(sizes) // most
+        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:], strict=False):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def bucket_count(docs: DataFrame, text: str, bytes_each: int) -> int:
     """Buckets for all texts of ``docs`` at ``bytes_each`` bytes of text a bucket.
 

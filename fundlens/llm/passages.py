@@ -79,7 +79,7 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds()
-        for batch in batches:
+        for batch in blocks.slices(batches):
             words = WordBatch(batch.column(1), known)
             at, hashes = _anchors(words, size)
             yield blocks.deal(hashes % np.uint64(n), hash=_short(hashes), doc=_ids(batch)[words.owner[at]])
@@ -97,7 +97,7 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds()
-        for batch in batches:
+        for batch in blocks.slices(batches):
             words = WordBatch(batch.column(1), known)
             at, hashes = _anchors(words, size)
             hits = np.zeros(len(words.ids) + PERIOD + 1, np.int64)
@@ -150,7 +150,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds()
-        for batch in batches:
+        for batch in blocks.slices(batches):
             words = WordBatch(batch.column(1), known)
             doc = _ids(batch)
             affected = pc.is_valid(batch.column("removed")).to_numpy(zero_copy_only=False)
