@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import labelled, leaks, lines, packing, passages, quality, simhash, toxicity
+from fundlens.llm import labelled, leaks, lines, outliers, packing, passages, quality, simhash, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -48,6 +48,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether it passes the quality rules."""
+    return outliers.quality_rules(_table(spark, root, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item or an edited copy of one, with the item and its edits."""
     return leaks.benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
