@@ -46,7 +46,7 @@ def _digests(words: WordBatch, at: np.ndarray, size: int) -> tuple[np.ndarray, n
 
 def _marks(batch: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
     """All hashes in a column of binary arrays, sorted."""
-    held = [x for row in batch.column(name).to_pylist() if row for x in row]
+    held = [x for x in batch.column(name).to_pylist() if x]
     return np.unique(np.frombuffer(b"".join(held), kind))
 
 
@@ -62,6 +62,16 @@ def _removal_keys(first: np.ndarray, second: np.ndarray, doc: np.ndarray) -> np.
     return mix(first + mix(second + mix(doc.view(np.uint64))))
 
 
+def _homeward(doc: np.ndarray, hashes: np.ndarray, n: int) -> pa.Table:
+    """Documents' hashes, dealt to ``n`` buckets by document."""
+    return pa.Table.from_batches([blocks.deal(mix(doc.view(np.uint64)) % np.uint64(n), doc=doc, hash=hashes)])
+
+
+def _by_document(table: pa.Table, kind: type) -> pa.Table:
+    """One row per document with all its hashes."""
+    return blocks.by_owner(blocks.gather(table, "doc", np.int64), blocks.gather(table, "hash", kind), ("doc_id", "hashes"))
+
+
 def _with_id(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null")
 
@@ -89,11 +99,9 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
         order = np.argsort(hashes)
         hashes, doc = hashes[order], doc[order]
         starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.empty(0, int)
-        if not len(starts):
-            return blocks.by_owner(doc, hashes, ("doc_id", "anchors"))
-        several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+        several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts) if len(starts) else np.empty(0, bool)
         hit = np.repeat(several, np.diff(np.r_[starts, len(hashes)]))
-        return blocks.by_owner(doc[hit], hashes[hit], ("doc_id", "anchors"))
+        return _homeward(doc[hit], hashes[hit], n)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds()
@@ -117,22 +125,24 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
         new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])] if len(first) else np.empty(0, bool)
         lowest = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
         hit = doc > lowest
-        return blocks.by_owner(doc[hit], _removal_keys(first[hit], second[hit], doc[hit]), ("doc_id", "removed"))
+        return _homeward(doc[hit], _removal_keys(first[hit], second[hit], doc[hit]), n)
 
     marked = (
         given.mapInArrow(anchors, "bucket int, hash binary, doc binary")
         .groupBy("bucket")
-        .applyInArrow(shared, "doc_id long, anchors binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("anchors").alias("anchors"))
+        .applyInArrow(shared, "bucket int, doc binary, hash binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda t: _by_document(t, np.uint32), "doc_id long, hashes binary")
+        .withColumnRenamed("hashes", "anchors")
     )
     return (
         given.join(marked, "doc_id")
         .mapInArrow(windows, "bucket int, first binary, second binary, doc binary")
         .groupBy("bucket")
-        .applyInArrow(later, "doc_id long, removed binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("removed").alias("removed"))
+        .applyInArrow(later, "bucket int, doc binary, hash binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda t: _by_document(t, np.uint64), "doc_id long, hashes binary")
+        .withColumnRenamed("hashes", "removed")
     )
 
 
@@ -169,6 +179,6 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
             yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(words.sizes), pa.array(removed), pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
     marked = _with_id(docs).join(repeated_windows(docs, size), "doc_id", "left")  # shuffles the texts as repeated_windows does: once
-    without_id = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<binary>"))
+    without_id = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("binary"))
     marked = marked.unionAll(without_id)
     return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
