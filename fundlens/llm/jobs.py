@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import labelled, leaks, lines, outliers, packing, passages, quality, simhash, toxicity
+from fundlens.llm import labelled, leaks, licenses, lines, outliers, packing, passages, quality, simhash, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -42,6 +42,11 @@ def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, root, "documents"), shingle=3, radius=3)
 
 
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that documents announce."""
+    return licenses.find_licenses(_table(spark, root, "documents"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, words removed as repeats of an earlier one, and a digest of the rest."""
     kept = passages.drop_repeated_passages(_table(spark, root, "documents"), size=13)
