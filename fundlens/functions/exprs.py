@@ -51,6 +51,11 @@ def round_half_away(col: Column, scale: int = 0) -> Column:
     return F.round(col, scale)
 
 
+def whole_dollars(value: Column) -> Column:
+    """Whether an amount is missing or rounds to a long; NaN, infinite and huge ones do not."""
+    return value.isNull() | round_half_away(value).try_cast("long").isNotNull()
+
+
 def nan_to_null(col: str) -> Column:
     """Read a floating-point NaN as NULL, keeping the column name."""
     return F.nanvl(F.col(col), F.lit(None).cast("double")).alias(col)

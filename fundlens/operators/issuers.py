@@ -1,13 +1,11 @@
 """Issuer groups: filers linked through shared tickers.
 
 Filers and tickers form a bipartite graph (one edge per directory row). Groups
-are its connected components, labelled with the smallest filer id, found by
-iterated minimum-label propagation: every step is two grouped minimums and two
-joins over the edge list, so a very large component is reduced on the map side
-rather than gathered. The loop runs until no label changes; its length is the
-component diameter, not the data size. Lineage is cut every step with a
-reliable checkpoint in the session's checkpoint folder; without one, each
-step's labels are persisted instead.
+are its connected components, labelled with the smallest filer id. Every step
+lowers each filer's label to the smallest one among the filers it shares a
+ticker with, and then to that filer's own label, so labels travel twice as far
+with each step and long chains need few. Steps are grouped minimums and
+equi-joins, so no component gathers in one task, and each step's labels are written.
 """
 
 from __future__ import annotations
@@ -15,49 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.session import checkpoint_dir
+from fundlens.session import settled
 
 
-def issuer_groups(directory: DataFrame, max_steps: int = 100, checkpoint_every: int = 1) -> DataFrame:
-    """One row per filer: ``group_id`` (smallest filer id of its component) and ``group_size``."""
+def issuer_groups(directory: DataFrame) -> DataFrame:
+    """One row per filer: ``group_id`` (smallest filer id of its component) and ``group_size``.
+
+    Runs until no label changes, however long the longest chain is.
+    """
     edges = (
         directory.where(F.col("cik_str").isNotNull() & F.col("ticker").isNotNull())
         .select(F.col("cik_str").alias("cik"), "ticker")
         .distinct()
-        .persist()
     )
+    edges = settled(edges)
     labels = edges.select("cik").distinct().withColumn("label", F.col("cik"))
-    try:
-        checkpoint_dir(directory.sparkSession)
-        reliable = True
-    except RuntimeError:
-        # Without a shared checkpoint folder the labels are kept with persist():
-        # lineage is not cut, but lost blocks are recomputed from it.
-        reliable = False
-    kept: list[DataFrame] = []
-    for step in range(1, max_steps + 1):
-        ticker_label = edges.join(labels, "cik").groupBy("ticker").agg(F.min("label").alias("tlabel"))
-        pulled = edges.join(ticker_label, "ticker").groupBy("cik").agg(F.min("tlabel").alias("new_label"))
-        updated = labels.join(pulled, "cik", "left").select(
-            "cik", F.least("label", F.coalesce("new_label", "label")).alias("label"), (
-                F.coalesce("new_label", "label") < F.col("label")
-            ).alias("_changed")
-        )
-        if reliable and step % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        elif not reliable:
-            updated = updated.persist()
-            kept.append(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    changed = True
+    while changed:
+        shared = edges.join(labels, "cik").groupBy("ticker").agg(F.min("label").alias("near"))
+        near = edges.join(shared, "ticker").groupBy("cik").agg(F.min("near").alias("near"))
+        of_label = labels.toDF("near", "further")
+        lowered = labels.join(near, "cik").join(of_label, "near").select("cik", F.col("label").alias("before"), F.least("near", "further").alias("label"))
+        lowered = settled(lowered)
+        changed = not lowered.where("label < before").isEmpty()
+        labels = lowered.select("cik", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    result = labels.join(sizes, "label").select("cik", F.col("label").alias("group_id"), "group_size")
-    if kept:
-        # Materialise the result once, then release the persisted steps.
-        result = result.persist()
-        result.count()
-        for df in kept:
-            df.unpersist()
-    return result
+    return labels.join(sizes, "label").select("cik", F.col("label").alias("group_id"), "group_size")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.functions.exprs import parse_date, round_half_away
+from fundlens.functions.exprs import parse_date, round_half_away, whole_dollars
 from fundlens.sources.tables import landed_to_rows
 
 
@@ -226,9 +226,10 @@ def clean_financials(extracted: DataFrame, tag_map: Sequence[tuple[str, str, int
     """Stored-financials rows from extracted annual entries.
 
     Relabels tags, keeps the first entry per period, rounds the value half away
-    from zero to whole dollars and renames the columns.
+    from zero to whole dollars and renames the columns. Values that are no number of
+    dollars are left out; the quarantine lists them.
     """
-    kept = dedupe_facts(normalize_metrics(extracted, tag_map))
+    kept = dedupe_facts(normalize_metrics(extracted.where(whole_dollars(F.col("val"))), tag_map))
     return kept.select(
         "ticker",
         "metric",

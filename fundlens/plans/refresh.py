@@ -23,7 +23,7 @@ from fundlens.functions.exprs import DateLike, date_lit
 from fundlens.operators import incremental as inc
 from fundlens.operators import normalize as norm
 from fundlens.session import checkpoint_dir
-from fundlens.sources.tables import append_rows, read_ticker_directory, replace_table, scan_table, table_path
+from fundlens.sources.tables import append_rows, company_facts_quarantine, replace_table, scan_table, table_path
 
 
 @dataclass
@@ -75,18 +75,21 @@ def refresh_prices(spark: SparkSession, landing: str, store: str, as_of: DateLik
     return batch
 
 
-def refresh_financials(spark: SparkSession, landing: str, store: str) -> DataFrame:
+def refresh_financials(spark: SparkSession, landing: str, store: str, as_of: DateLike = inc.DEFAULT_AS_OF) -> DataFrame:
     """Resolve filers, take annual facts after each watermark, clean and append them.
 
     Tickers without a filer and tags without USD data are written to the
-    ``missing_sources`` report in the store; they do not stop other tickers.
+    ``missing_sources`` report in the store, and entries that cannot be loaded to
+    ``quarantined_facts``; neither stops other tickers.
     Returns the appended rows.
     """
     checkpoint_dir(spark)
     inp = Inputs.load(spark, landing, store)
     rows = norm.clean_financials(fact_batch(inp)).checkpoint(eager=True)
     append_rows(rows, store, "stored_financials")
-    _write_report(norm.missing_sources(inp.resolved(), inp.facts), store, "missing_sources", None, uuid.uuid4().hex[:12])
+    run_id = uuid.uuid4().hex[:12]
+    _write_report(norm.missing_sources(inp.resolved(), inp.facts), store, "missing_sources", as_of, run_id)
+    _write_report(company_facts_quarantine(spark, landing), store, "quarantined_facts", as_of, run_id)
     return rows
 
 
@@ -120,6 +123,7 @@ def daily_refresh(spark: SparkSession, landing: str, store: str, as_of: DateLike
     status = inc.load_status(inp.universe, resolved, inp.facts, inp.stored_prices, inp.stored_financials, prices, entries)
     status = _write_report(status, store, "load_status", as_of, run_id)
     missing = _write_report(norm.missing_sources(resolved, inp.facts), store, "missing_sources", as_of, run_id)
+    _write_report(company_facts_quarantine(spark, landing), store, "quarantined_facts", as_of, run_id)
     append_rows(prices, store, "stored_prices")
     append_rows(financials, store, "stored_financials")
     return RefreshRun(prices, financials, status, missing)
@@ -156,14 +160,12 @@ def rebuild_financials(spark: SparkSession, landing: str, store: str) -> DataFra
     return scan_table(spark, store, "stored_financials")
 
 
-def _write_report(df: DataFrame, store: str, name: str, as_of: DateLike | None, run_id: str) -> DataFrame:
+def _write_report(df: DataFrame, store: str, name: str, as_of: DateLike, run_id: str) -> DataFrame:
     """Write one run's report under ``<store>/<name>.parquet/run_id=<id>`` and read it back.
 
     The run folder is new to this run, so nothing existing is overwritten.
     """
-    out = df
-    if as_of is not None:
-        out = out.withColumn("as_of", date_lit(as_of))
+    out = df.withColumn("as_of", date_lit(as_of))
     path = f"{table_path(store, name)}/run_id={run_id}"
     out.withColumn("written_at", F.current_timestamp()).write.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (runtime broadcast of small
 # join sides by measured size, partition coalescing and skew-join splitting),
@@ -43,3 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
             folder = tempfile.mkdtemp(prefix="fundlens-checkpoints-")
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    For loops that join a result with itself again and again: a checkpoint keeps the
+    planner's estimate of its size, which such joins multiply without end, while a
+    written table has its true size.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/settled-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

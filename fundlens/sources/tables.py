@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.functions.exprs import DateLike, date_lit, nan_to_null, parse_date
+from fundlens.functions.exprs import DateLike, date_lit, nan_to_null, parse_date, whole_dollars
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,6 +24,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _versions_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
+def _versions(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+    """``(number, folder)`` of the complete versions that :func:`replace_table` wrote, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(_versions_path(root, name))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = [x.getPath() for x in fs.listStatus(folder)]
+    return sorted((int(p.getName().split("-")[0]), p.toString()) for p in found if fs.exists(path(p, "_SUCCESS")))
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the table's rows are: its newest complete version, or its first location."""
+    versions = _versions(spark, root, name)
+    return versions[-1][1] if versions else table_path(root, name)
+
+
 def scan_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
@@ -32,7 +53,7 @@ def scan_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     """
     schema = schemas.TABLES[name]
     try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
+        return spark.read.schema(schema).parquet(current_path(spark, root, name))
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
@@ -92,6 +113,7 @@ def _parsed_facts(spark: SparkSession, root: str) -> DataFrame:
         parse_date("period_start").alias("period_start"),
         parse_date("period_end").alias("period_end"),
         parse_date("filed").alias("filed"),
+        "frame",
     )
 
 
@@ -109,9 +131,13 @@ def read_company_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_facts_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Entries whose period dates do not parse, with their original text."""
+    """Entries that cannot be loaded, as they were delivered, and the ``reason``.
+
+    Either a period date does not parse, or the value is no number of whole dollars.
+    """
     parsed = _parsed_facts(spark, root)
-    return parsed.where(~_readable(parsed)).select(
+    reason = F.when(~_readable(parsed), "date").when(~whole_dollars(F.col("val")), "value")
+    return parsed.withColumn("reason", reason).where("reason is not null").select(
         "cik",
         "taxonomy",
         "tag",
@@ -122,8 +148,11 @@ def company_facts_quarantine(spark: SparkSession, root: str) -> DataFrame:
         F.col("raw_filed").alias("filed"),
         "val",
         "fy",
+        "fp",
         "form",
         "accn",
+        "frame",
+        "reason",
     )
 
 
@@ -171,34 +200,18 @@ def append_rows(df: DataFrame, root: str, name: str, cluster_by: str | None = "t
         return
     if cluster_by is not None:
         out = out.repartition(cluster_by)
-    out.write.mode("append").parquet(table_path(root, name))
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out.write.mode("append").parquet(current_path(df.sparkSession, root, name))
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace a stored table by a complete new version.
+    """Replace a stored table by a complete new version and return that version's folder.
 
-    The new version is written beside the table first; only when that write has
-    committed is it renamed into place, so a failed rebuild leaves the old
-    table untouched. The old version is kept under a ``.previous-*`` name,
-    which is returned.
+    Versions lie side by side and readers take the newest complete one, so they see
+    the old table until the last file of the new one is committed. Nothing is moved or
+    removed.
     """
-    spark = df.sparkSession
-    target = table_path(root, name)
-    run = uuid.uuid4().hex[:12]
-    staging = f"{target}.staging-{run}"
-    previous = f"{target}.previous-{run}"
-    df.select(*[f.name for f in schemas.TABLES[name].fields]).write.parquet(staging)
-    jvm = spark.sparkContext._jvm
-    target_p, fs = _hadoop_fs(spark, target)
-    if fs.exists(target_p):
-        if not fs.rename(target_p, jvm.org.apache.hadoop.fs.Path(previous)):
-            raise OSError(f"could not move {target} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_p):
-        raise OSError(f"could not move {staging} into place")
-    return previous
+    folder = _versions_path(root, name)
+    number = 1 + max((n for n, _ in _versions(df.sparkSession, root, name)), default=0)
+    path = f"{folder}/{number:06d}-{uuid.uuid4().hex[:12]}"
+    df.select(*[f.name for f in schemas.TABLES[name].fields]).write.parquet(path)
+    return path

@@ -10,6 +10,8 @@ processing-time trigger as a long-running job.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +20,41 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlens import schemas
 from fundlens.operators import incremental as inc
 from fundlens.operators import normalize as norm
-from fundlens.sources.tables import append_rows, landed_to_rows, scan_table, table_path
+from fundlens.sources.tables import append_rows, landed_to_rows, replace_table, scan_table, table_path
 
 PRICE_COLUMNS = inc.PRICE_COLUMNS
 FIN_COLUMNS = [f.name for f in schemas.STORED_FINANCIALS.fields]
 
 
-def _landing_stream(spark: SparkSession, landing: str, name: str, max_files: int | None) -> DataFrame:
+#: Files count however late they arrive; the file source skips those over a week older than the newest by default.
+MAX_FILE_AGE = "36500d"
+
+
+def _refuse_replaced_file(spark: SparkSession, status, checkpoint: str) -> None:
+    """Raise if a single landed file changed since the stream first read it.
+
+    A file source knows files by name and would pass over the new content. The file's
+    modification time is kept as the name of an empty file beside the checkpoint.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(f"{checkpoint.rstrip('/')}/_landed_file")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+    modified = str(status.getModificationTime())
+    if seen and modified not in seen:
+        raise ValueError(f"{status.getPath()} was replaced after this stream read it; land new rows as new files in a folder")
+    if not seen:
+        fs.create(path(folder, modified)).close()
+
+
+def _landing_stream(spark: SparkSession, landing: str, name: str, max_files: int | None, checkpoint: str) -> DataFrame:
     """Stream a landed table: the folder of its files, in arrival (modification) order.
 
     A table landed as one single file is streamed through its parent folder
-    with a file-name filter, since a file source watches folders.
+    with a file-name filter, since a file source watches folders. Such a file must not
+    be replaced while the stream's checkpoint is in use.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(landing, name)
@@ -38,6 +62,7 @@ def _landing_stream(spark: SparkSession, landing: str, name: str, max_files: int
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
+        _refuse_replaced_file(spark, fs.getFileStatus(p), checkpoint)
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
 
@@ -105,7 +130,7 @@ def stream_latest_close(
     after each micro-batch (as a new batch folder; read it with
     :func:`read_latest_close`); state survives restarts through ``checkpoint``.
     """
-    bars = _landing_stream(spark, landing, "price_bars", max_files)
+    bars = _landing_stream(spark, landing, "price_bars", max_files, checkpoint)
     valid = bars.where(F.col("Close").isNotNull() & ~F.isnan("Close"))
     latest = valid.groupBy(F.col("Ticker").alias("ticker")).agg(
         F.max(F.struct(F.to_date("Date").alias("d"), F.col("fetched_at").alias("f"), F.col("Close").alias("c"))).alias(
@@ -137,7 +162,7 @@ def stream_price_landing(
     nothing. Each micro-batch anti-joins against the store as it is at that
     moment, so a replayed batch appends nothing twice.
     """
-    bars = _landing_stream(spark, landing, "price_bars", max_files)
+    bars = _landing_stream(spark, landing, "price_bars", max_files, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = landed_to_rows(batch).where(F.col("trade_date") < F.to_date("fetched_at"))
@@ -206,32 +231,8 @@ def stream_fact_entries(
     filers = norm.resolve_cik(universe, directory).where(F.col("cik").isNotNull()).select("ticker", "cik")
     marks = frozen_watermarks(spark, landing, store, checkpoint)
 
-    facts = _landing_stream(spark, landing, "fact_entries", max_files)
-    annual = norm.filter_annual_facts(norm.derive_periods(norm.mapped_entries(facts)))
-    extracted = annual.join(filers, "cik").select(
-        "ticker",
-        "tag",
-        "seq",
-        "period_start",
-        "period_end",
-        "val",
-        F.col("fy").alias("fy_filed_in"),
-        "form",
-        "duration_days",
-    )
-    cut = inc.new_financials(extracted, marks)
-    best = norm.normalize_metrics(cut).groupBy("ticker", "metric", "period_start", "period_end").agg(
-        F.min(F.struct("priority", "seq", "tag", "val", "fy_filed_in", "form")).alias("_b")
-    )
-    rows = best.select(
-        "ticker",
-        "metric",
-        "period_start",
-        "period_end",
-        F.round(F.col("_b.val")).cast("long").alias("amount"),
-        F.col("_b.fy_filed_in").alias("fiscal_year_filed"),
-        F.col("_b.form").alias("form"),
-    )
+    facts = _landing_stream(spark, landing, "fact_entries", max_files, checkpoint)
+    rows = norm.clean_financials(inc.new_financials(norm.extract_financials(filers, facts), marks))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output, batch_id)
@@ -261,17 +262,22 @@ def read_streamed_financials(spark: SparkSession, output: str) -> DataFrame:
 
 
 def publish_streamed_financials(spark: SparkSession, output: str, store: str) -> DataFrame:
-    """Append the streamed periods that ``stored_financials`` does not hold yet.
+    """Bring ``stored_financials`` up to date with the streamed periods; returns the rows written.
 
     Run it after a stream trigger (for example when an ``availableNow`` run
-    ends). The anti-join on the period key makes a rerun append nothing. A
-    period improved by a later arrival after it was published is not
-    rewritten; :func:`fundlens.operators.audit.stale_financials` shows such
-    periods and a rebuild replaces them. Returns the appended rows.
+    ends). New periods are appended. Where a later arrival improved a published
+    period, a new version of the table replaces it, so the store does not depend
+    on how often this runs. A rerun writes nothing.
     """
     key = ["ticker", "metric", "period_start", "period_end"]
     current = read_streamed_financials(spark, output)
-    stored = scan_table(spark, store, "stored_financials", missing_ok=True).select(*key)
-    new = current.join(stored, key, "left_anti").checkpoint(eager=True)
-    append_rows(new, store, "stored_financials")
+    stored = scan_table(spark, store, "stored_financials", missing_ok=True)
+    held = stored.select(*key, F.struct(*FIN_COLUMNS).alias("held")).distinct()
+    same = F.struct(*FIN_COLUMNS).eqNullSafe(F.col("held"))
+    new = current.join(held.withColumnsRenamed({c: f"_{c}" for c in key}), reduce(and_, [F.col(c) == F.col(f"_{c}") for c in key]) & same, "left_anti")
+    new = new.select(*FIN_COLUMNS).checkpoint(eager=True)
+    if stored.join(new, key, "left_semi").isEmpty():
+        append_rows(new, store, "stored_financials")
+    else:
+        replace_table(stored.join(new, key, "left_anti").unionByName(new), store, "stored_financials")
     return new

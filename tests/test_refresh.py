@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from fundlens.plans import refresh as plans
-from fundlens.sources.tables import scan_table, table_path
+from fundlens.sources.tables import replace_table, scan_table, table_path
 from tests.helpers import bag, d, fact, table
 
 DAYS = ["2022-08-10", "2022-08-11", "2022-08-12", "2022-08-15", "2022-08-16", "2022-08-17", "2022-08-18"]
@@ -106,3 +106,35 @@ def test_rebuild_replaces_table(spark, scratch):
         ]
     )
     assert bag(scan_table(spark, store, "stored_financials").collect()) == got
+
+
+def test_one_bad_value_does_not_stop_other_tickers(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    table(spark, "universe", [("AAA", d("2020-01-01")), ("BBB", d("2020-01-01"))]).write.parquet(table_path(landing, "universe"))
+    table(spark, "ticker_directory", [(0, 1, "AAA", "A"), (1, 2, "BBB", "B")]).write.parquet(table_path(landing, "ticker_directory"))
+    table(spark, "price_bars", []).write.parquet(table_path(landing, "price_bars"))
+    facts = [
+        fact(1, "Revenues", 0, "2020-01-01", "2020-12-31", 1e19, 2020),
+        fact(1, "Revenues", 1, "2021-01-01", "2021-12-31", float("nan"), 2021),
+        fact(1, "Revenues", 2, "2022-01-01", "2022-13-31", 5, 2022),
+        fact(2, "Revenues", 0, "2020-01-01", "2020-12-31", 8, 2020),
+    ]
+    table(spark, "fact_entries", facts).write.parquet(table_path(landing, "fact_entries"))
+    assert [r["ticker"] for r in plans.refresh_financials(spark, landing, store).collect()] == ["BBB"]
+    reported = spark.read.parquet(table_path(store, "quarantined_facts"))
+    assert bag(reported.select("cik", "seq", "period_end", "reason").collect()) == bag(
+        [(1, 0, "2020-12-31", "value"), (1, 1, "2021-12-31", "value"), (1, 2, "2022-13-31", "date")]
+    )
+
+
+def test_readers_see_the_old_table_until_the_new_one_is_complete(spark, scratch):
+    row = lambda amount: ("AAA", "Revenue", d("2020-01-01"), d("2020-12-31"), amount, 2020, "10-K")
+    amounts = lambda: [r["amount"] for r in scan_table(spark, scratch, "stored_financials").collect()]
+    table(spark, "stored_financials", [row(1)]).write.parquet(table_path(scratch, "stored_financials"))
+    path = replace_table(table(spark, "stored_financials", [row(2)]), scratch, "stored_financials")
+    assert amounts() == [2]
+    os.rename(f"{path}/_SUCCESS", f"{path}/_later")  # as while it is being written
+    assert amounts() == [1]
+    os.rename(f"{path}/_later", f"{path}/_SUCCESS")
+    replace_table(scan_table(spark, scratch, "stored_financials").unionAll(table(spark, "stored_financials", [row(3)])), scratch, "stored_financials")
+    assert sorted(amounts()) == [2, 3]

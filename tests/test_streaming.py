@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from fundlens.sources.tables import scan_table, table_path
 from fundlens.streaming import landing as streams
 from tests.helpers import bag, d, fact, table
@@ -82,3 +84,43 @@ def test_fact_stream_order_does_not_matter(spark, scratch):
     assert [tuple(r) for r in streams.publish_streamed_financials(spark, out, store).collect()] == got
     assert streams.publish_streamed_financials(spark, out, store).collect() == []
     assert scan_table(spark, store, "stored_financials").count() == 2
+
+
+def test_better_entry_replaces_a_published_period(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    table(spark, "universe", [("AAA", d("2020-01-01"))]).write.parquet(table_path(landing, "universe"))
+    table(spark, "ticker_directory", [(0, 1001, "AAA", "AAA INC")]).write.parquet(table_path(landing, "ticker_directory"))
+    out, ck = os.path.join(store, "streamed"), os.path.join(scratch, "ck")
+    worse = [fact(1001, "SalesRevenueNet", 0, "2021-01-01", "2021-12-31", 99, 2021), fact(1001, "NetIncomeLoss", 0, "2021-01-01", "2021-12-31", 7, 2021)]
+    better = [fact(1001, "Revenues", 3, "2021-01-01", "2021-12-31", 100, 2021)]
+    for batch in (worse, better):
+        table(spark, "fact_entries", batch).coalesce(1).write.mode("append").parquet(table_path(landing, "fact_entries"))
+        streams.stream_fact_entries(spark, landing, store, out, ck).awaitTermination()
+        streams.publish_streamed_financials(spark, out, store)
+    got = bag(scan_table(spark, store, "stored_financials").select("metric", "amount").collect())
+    assert got == bag([("Revenue", 100), ("NetIncomeLoss", 7)])
+
+
+def test_old_file_is_read(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    _deliver(spark, landing, DELIVERIES[0])
+    streams.stream_latest_close(spark, landing, out, ck).awaitTermination()
+    folder = table_path(landing, "price_bars")
+    before = set(os.listdir(folder))
+    _deliver(spark, landing, DELIVERIES[2])
+    for name in set(os.listdir(folder)) - before:
+        os.utime(os.path.join(folder, name), (1e9, 1e9))
+    streams.stream_latest_close(spark, landing, out, ck).awaitTermination()
+    assert "BBB" in {r["ticker"] for r in streams.read_latest_close(spark, out).collect()}
+
+
+def test_replaced_single_file_is_refused(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    path = table_path(landing, "price_bars")
+    table(spark, "price_bars", DELIVERIES[0]).toPandas().to_parquet(path, coerce_timestamps="us", index=False)
+    for _ in range(2):
+        streams.stream_latest_close(spark, landing, out, ck).awaitTermination()
+    os.utime(path, (2e9, 2e9))
+    with pytest.raises(ValueError, match="replaced"):
+        streams.stream_latest_close(spark, landing, out, ck)
