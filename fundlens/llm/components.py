@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.session import checkpoint_dir
+from fundlens.session import settled
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,11 +56,11 @@ def connected(links: DataFrame) -> DataFrame:
     linked to the smallest among them, larger ones first and smaller ones next, until
     nothing changes; a chain of n links takes about log n steps. Every step is a
     grouped minimum and an equi-join, so no component gathers in one task, and each
-    is checkpointed.
+    is written to the shared checkpoint folder.
     """
-    checkpoint_dir(links.sparkSession)
     a, b = (F.col(c).cast("long") for c in links.columns[:2])
-    edges = links.select(a.alias("a"), b.alias("b")).where("a != b").mapInArrow(_thin, "a long, b long").checkpoint()
+    edges = links.select(a.alias("a"), b.alias("b")).where("a != b").mapInArrow(_thin, "a long, b long")
+    edges = settled(edges)
     last = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum(F.xxhash64("b", "a") % 999_983)).first()
@@ -72,6 +72,6 @@ def connected(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = smaller.unionAll(low.toDF("a", "b")).distinct().checkpoint()
+        edges = settled(smaller.unionAll(low.toDF("a", "b")).distinct())
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.toDF("node", "component").unionAll(roots)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm import labelled
+from fundlens.llm import blocks, labelled
 
 #: ASCII characters counted by kind, as shares of a text's characters without white space.
 KINDS = {
@@ -131,7 +131,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks.slices(batches):
             scores = model.score(model.rank(features(batch.column(1).to_pylist())))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 

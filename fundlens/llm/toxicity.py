@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm import labelled
+from fundlens.llm import blocks, labelled
 
 #: Steps between the three letters of a triple; the sum is its span.
 STEPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
@@ -222,7 +222,7 @@ def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
     def run(texts: pa.Array) -> np.ndarray:
         bags = [text_words(t) for t in texts.to_pylist()]
         new = list({w for words in bags for w in words if w not in known})
-        if len(known) + len(new) > 1_000_000:
+        if len(known) + len(new) > 300_000:
             known.clear()
             new = list({w for words in bags for w in words})
         known.update(zip(new, model.margins(new).tolist(), strict=True))
@@ -240,7 +240,7 @@ def score(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _scorer(model)
-        for batch in batches:
+        for batch in blocks.slices(batches):
             yield pa.record_batch([batch.column(0), pa.array(scores(batch.column(1)), pa.float64())], names=["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
@@ -253,7 +253,7 @@ def drop_toxic(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _scorer(model)
-        for batch in batches:
+        for batch in blocks.slices(batches):
             yield batch.filter(pa.array(scores(batch.column(at)) < limit, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
