@@ -1,14 +1,10 @@
-"""Ordered-series helpers that stay parallel when one key is very large.
+"""Ordered-series helpers.
 
-A window partitioned by ticker alone sends a ticker's whole history to one task.
-These helpers partition the window by the key *and* a coarse ordered chunk
-(for example the year of the date), and stitch the chunks together through a
-small per-chunk summary: chunk sizes give each chunk's starting row number, and
-each chunk's last row gives the first row of the next chunk its predecessor.
-The summary is aggregated from the chunked window's own output, which is
-already partitioned by key and chunk, so it costs no second scan or shuffle of
-the input. The chunk columns must be ordered consistently with the row order,
-so that every row of an earlier chunk sorts before every row of a later one.
+:func:`number_rows` numbers lists of any length. It partitions its window by the key
+*and* a coarse ordered chunk, so that no task holds the whole list, and stitches the
+chunks together through the sum of the sizes before each. The chunk columns must be
+ordered consistently with the row order, so that every row of an earlier chunk sorts
+before every row of a later one.
 """
 
 from __future__ import annotations
@@ -59,38 +55,14 @@ def number_rows(
     return joined.withColumn(out, (F.col("_offset") + F.col("_local_no")).cast("int")).drop("_offset", "_local_no")
 
 
-def previous_row(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    chunks: Sequence[str],
-    values: Sequence[str],
-    prefix: str = "prev_",
-) -> DataFrame:
+def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Attach the previous row's ``values`` within ``keys`` in ``order``.
 
-    The first row of a key gets NULLs and ``<prefix>exists = false``. Rows are
-    ordered by ``order`` and then by ``values``, so that the result does not
-    depend on how ties are broken.
+    For series whose length the calendar bounds. The first row of a key gets NULLs and
+    ``<prefix>exists = false``. Rows are ordered by ``order`` and then by ``values``, so
+    that the result does not depend on how ties are broken.
     """
     total = [*order, *[v for v in values if v not in order]]
-    order_cols = [F.col(c).asc_nulls_first() for c in total]
-    local_w = Window.partitionBy(*keys, *chunks).orderBy(*order_cols)
-    local = df.withColumn("_local_no", F.row_number().over(local_w))
-    for v in values:
-        local = local.withColumn(f"_lag_{v}", F.lag(v).over(local_w))
-
-    last = local.groupBy(*keys, *chunks).agg(F.max_by(F.struct(*values), "_local_no").alias("_last"))
-    chunk_w = Window.partitionBy(*keys).orderBy(*chunks)
-    carried = last.select(
-        *keys,
-        *chunks,
-        F.lag("_last").over(chunk_w).alias("_carry"),
-        F.lag(F.lit(1)).over(chunk_w).isNotNull().alias("_carry_exists"),
-    )
-    joined = _null_safe_join(local, carried, [*keys, *chunks])
-    first = F.col("_local_no") == 1
-    out = joined.withColumn(f"{prefix}exists", F.when(first, F.col("_carry_exists")).otherwise(F.lit(True)))
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.when(first, F.col(f"_carry.{v}")).otherwise(F.col(f"_lag_{v}")))
-    return out.drop("_local_no", "_carry", "_carry_exists", *[f"_lag_{v}" for v in values])
+    series = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in total])
+    exists = F.lag(F.lit(True), 1, False).over(series)
+    return df.withColumns({f"{prefix}exists": exists, **{f"{prefix}{v}": F.lag(v).over(series) for v in values}})

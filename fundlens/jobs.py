@@ -326,7 +326,7 @@ def _prices_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 def trading_day_index(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's stored bars numbered from 1 in date order."""
-    return ev.trading_day_index(_t(spark, root, "stored_prices")).drop(ev.YEAR)
+    return ev.trading_day_index(_t(spark, root, "stored_prices"))
 
 
 def event_anchor(spark: SparkSession, root: str) -> DataFrame:

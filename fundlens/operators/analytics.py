@@ -86,13 +86,12 @@ def revenue_with_prior(fin: DataFrame, tickers: Iterable[str] | None = None) ->
     """Every revenue row with the previous revenue row's amount as ``prior``.
 
     Rows are ordered by period end, then start, within a ticker; exact repeats
-    count as rows. The lag runs per ticker and year of period end, stitched
-    across years, so one ticker with a very long history is still split.
+    count as rows.
     """
     rev = _metric_rows(fin, schemas.REVENUE, tickers).select(
-        "ticker", "period_start", "period_end", "amount", F.year("period_end").alias("_y")
+        "ticker", "period_start", "period_end", "amount"
     )
-    lagged = previous_row(rev, ["ticker"], ["period_end", "period_start"], ["_y"], ["amount"])
+    lagged = previous_row(rev, ["ticker"], ["period_end", "period_start"], ["amount"])
     return lagged.select(
         "ticker",
         "period_start",

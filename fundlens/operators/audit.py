@@ -159,8 +159,8 @@ def audit_price_duplicates(prices: DataFrame) -> DataFrame:
 
 def audit_price_gaps(prices: DataFrame, max_gap_days: int = 5) -> DataFrame:
     """Gaps longer than ``max_gap_days`` between consecutive stored days of a ticker."""
-    days = prices.select("ticker", "trade_date").distinct().withColumn("_y", F.year("trade_date"))
-    lagged = previous_row(days, ["ticker"], ["trade_date"], ["_y"], ["trade_date"])
+    days = prices.select("ticker", "trade_date").distinct()
+    lagged = previous_row(days, ["ticker"], ["trade_date"], ["trade_date"])
     gaps = lagged.where(F.col("prev_trade_date").isNotNull()).select(
         "ticker",
         F.col("prev_trade_date").alias("gap_start"),

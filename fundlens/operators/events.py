@@ -1,58 +1,32 @@
 """Event study: trading-day numbering and returns around policy events.
 
-Distance is counted in stored trading days (rows), not calendar days. The plan
-avoids any window over a ticker's whole history:
-
-1. Bars are numbered per ticker and year, and the years are stitched together
-   with a per-(ticker, year) size table (:func:`trading_day_index`).
-2. The year holding each event's anchor is found on a small per-(ticker, year)
-   date-range table, joined to the events on the calendar years each gap
-   between stored years covers, so the join is an equi-join.
-3. The anchor is the first bar on or after the event inside that year, and the
-   closes ``window`` rows before and after are fetched by an equi-join on
-   ``(ticker, day_num)``.
-
-Every join is on keys, so Spark can broadcast the small side when its measured
-size allows and shuffle otherwise; nothing is a nested-loop or cross join.
+Distance is counted in stored trading days (rows), not calendar days. The bars are
+sorted once by ticker and date; the day's number, the closes some rows before and after
+it and other values around it are all window functions over that order, so they share
+one shuffle. The calendar bounds a ticker's bars, which keeps a window per ticker small.
+
+An event's anchor is the bar on or after it whose previous bar lies before it. Bars meet
+the events on calendar years, which is an equi-join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.exprs import pct
-from fundlens.functions.series import chunk_offsets, previous_row
+from fundlens.functions.series import previous_row
 
-YEAR = "_year"
 
+def _days(*order: str) -> Window:
+    """A ticker's bars by date; ``order`` settles repeated rows of one day."""
+    return Window.partitionBy("ticker").orderBy("trade_date", *[F.col(c).asc_nulls_first() for c in order])
 
-def _numbering(prices: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Numbered bars and the per-(ticker, year) summary they were stitched with.
 
-    The summary holds each stored year's row offset, last bar date and the
-    previous stored year's last bar date; it is aggregated from the chunked
-    window's output, so the bars are scanned and shuffled once. ``extra``
-    columns are carried along and also order repeated rows of one day.
-    """
-    # The explicit not-null filter matches what every later join would infer,
-    # so all uses of the bars plan the same exchange and Spark runs it once.
-    bars = (
-        prices.select("ticker", "trade_date", "close", *extra)
-        .withColumn(YEAR, F.year("trade_date"))
-        .where(F.col("ticker").isNotNull() & F.col(YEAR).isNotNull())
-    )
-    order = [F.col("trade_date"), F.col("close").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in extra]]
-    w = Window.partitionBy("ticker", YEAR).orderBy(*order)
-    local = bars.withColumn("_local_no", F.row_number().over(w))
-    summary = chunk_offsets(local, ["ticker"], [YEAR], [F.max("trade_date").alias("_last")])
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy("ticker").orderBy(YEAR)))
-    numbered = local.join(summary.select("ticker", YEAR, "_offset"), ["ticker", YEAR]).select(
-        "ticker", "trade_date", "close", *extra, YEAR, (F.col("_offset") + F.col("_local_no")).cast("int").alias("day_num")
-    )
-    return numbered, summary
+def _bars(prices: DataFrame, *columns: str) -> DataFrame:
+    return prices.select("ticker", "trade_date", *columns).where("ticker is not null and trade_date is not null")
 
 
 def trading_day_index(prices: DataFrame) -> DataFrame:
@@ -60,40 +34,22 @@ def trading_day_index(prices: DataFrame) -> DataFrame:
 
     Repeated rows of one day take consecutive numbers.
     """
-    return _numbering(prices)[0]
+    return _bars(prices, "close").withColumn("day_num", F.row_number().over(_days("close")))
 
 
-def _anchors(numbered: DataFrame, spans: DataFrame, events: DataFrame) -> DataFrame:
-    """Anchors from numbered bars and their per-year summary; see :func:`event_anchor`."""
+def _at_events(bars: DataFrame, events: DataFrame, days: Window, around: dict[str, Column]) -> DataFrame:
+    """Each event's anchor bar per ticker, with the window values ``around`` it."""
     ev = events.select("event_date").where(F.col("event_date").isNotNull()).distinct()
-    first_event_year = ev.agg(F.min(F.year("event_date")).alias("_lo")).first()["_lo"]
-    if first_event_year is None:
-        return numbered.sparkSession.createDataFrame(
-            [], "ticker string, event_date date, anchor_date date, day_num int"
-        )
-    # An event anchors in the stored year whose last bar is on or after it while
-    # the previous stored year's last bar is before it. Each stored year is
-    # listed under every calendar year from its predecessor's last bar to its
-    # own last bar, so the event joins it on its own calendar year.
-    lo = F.coalesce(F.year("_prev_last"), F.least(F.lit(first_event_year), F.col(YEAR)))
-    covered = spans.select(
-        "ticker", YEAR, "_last", "_prev_last", F.explode(F.sequence(lo, F.year("_last"))).alias("_ev_year")
-    )
-    hits = covered.join(ev.withColumn("_ev_year", F.year("event_date")), "_ev_year").where(
-        (F.col("event_date") <= F.col("_last"))
-        & (F.col("_prev_last").isNull() | (F.col("_prev_last") < F.col("event_date")))
-    )
-    wanted = hits.select("ticker", YEAR, "event_date")
-    cand = numbered.join(wanted, ["ticker", YEAR]).where(F.col("trade_date") >= F.col("event_date"))
-    anchors = cand.groupBy("ticker", "event_date").agg(F.min(F.struct("trade_date", "day_num", "close")).alias("_a"))
-    return anchors.select(
-        "ticker", "event_date", F.col("_a.trade_date").alias("anchor_date"), F.col("_a.day_num").alias("day_num")
-    )
-
-
-def _bars_by_day_num(numbered: DataFrame) -> DataFrame:
-    # Same columns as the anchor pass reads, so both share one exchange.
-    return numbered.select("ticker", F.col("day_num").alias("_target"), "trade_date", "close", YEAR)
+    first_year = ev.agg(F.min(F.year("event_date"))).first()[0] or 0
+    placed = bars.withColumns({"_before": F.lag("trade_date").over(days), "day_num": F.row_number().over(days), **around})
+    # A bar can anchor events from the year of the bar before it to its own.
+    year = F.year("trade_date")
+    years = F.sequence(F.coalesce(F.year("_before"), F.least(F.lit(first_year), year)), year)
+    # The events are a hand-kept list that does not grow with the prices.
+    listed = F.broadcast(ev.withColumn("_year", F.year("event_date")))
+    reached = placed.withColumn("_year", F.explode(years)).join(listed, "_year")
+    anchors = reached.where("event_date <= trade_date and (_before is null or _before < event_date)")
+    return anchors.withColumnRenamed("trade_date", "anchor_date").drop("_before", "_year")
 
 
 def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
@@ -102,8 +58,7 @@ def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
     However far away the bar is; no bar on or after the event means no row.
     ``day_num`` is the anchor's trading-day number (the first of repeats).
     """
-    numbered, spans = _numbering(prices)
-    return _anchors(numbered, spans, events)
+    return _at_events(_bars(prices), events, _days(), {}).select("ticker", "event_date", "anchor_date", "day_num")
 
 
 def event_returns(
@@ -119,28 +74,12 @@ def event_returns(
     ws = sorted({int(w) for w in windows})
     if not ws or ws[0] < 1:
         raise ValueError("windows must be at least 1")
-    numbered, spans = _numbering(prices)
-    anchors = _anchors(numbered, spans, events)
-    # One target per anchor, window and side: the window list is a literal
-    # array, exploded per anchor instead of joined.
-    sides = F.explode(
-        F.array(*[F.struct(F.lit(w).alias("window"), F.lit(s).alias("side")) for w in ws for s in (-1, 1)])
-    )
-    targets = anchors.select("ticker", "event_date", "anchor_date", "day_num", sides.alias("_t")).select(
-        "ticker",
-        "event_date",
-        "anchor_date",
-        F.col("_t.window").alias("window"),
-        F.col("_t.side").alias("side"),
-        (F.col("day_num") + F.col("_t.window") * F.col("_t.side")).alias("_target"),
-    )
-    hit = targets.join(_bars_by_day_num(numbered), ["ticker", "_target"])
-    paired = hit.groupBy("ticker", "event_date", "anchor_date", "window").agg(
-        F.max(F.when(F.col("side") == -1, F.col("close"))).alias("price_before"),
-        F.max(F.when(F.col("side") == 1, F.col("close"))).alias("price_after"),
-    )
-    done = paired.where(F.col("price_before").isNotNull() & F.col("price_after").isNotNull())
-    return done.select(
+    days = _days("close")
+    closes = {f"_{side}{w}": move("close", w).over(days) for w in ws for side, move in (("lag", F.lag), ("lead", F.lead))}
+    anchors = _at_events(_bars(prices, "close"), events, days, closes)
+    pairs = [F.struct(F.lit(w).alias("window"), F.col(f"_lag{w}").alias("price_before"), F.col(f"_lead{w}").alias("price_after")) for w in ws]
+    found = anchors.select("ticker", "event_date", "anchor_date", F.inline(F.array(*pairs)))
+    return found.where("price_before is not null and price_after is not null").select(
         "window",
         "ticker",
         "event_date",
@@ -203,13 +142,12 @@ def price_event_window_panel(prices: DataFrame, events: DataFrame, window: int =
     """Closes from ``window`` trading days before to after each anchor, per ticker and event."""
     if window < 0:
         raise ValueError("window must not be negative")
-    numbered, spans = _numbering(prices)
-    anchors = _anchors(numbered, spans, events)
-    targets = anchors.select(
-        "ticker", "event_date", "day_num", F.explode(F.sequence(F.lit(-window), F.lit(window))).alias("offset")
-    ).withColumn("_target", F.col("day_num") + F.col("offset"))
-    return targets.join(_bars_by_day_num(numbered), ["ticker", "_target"]).select(
-        "ticker", "event_date", F.col("offset").cast("int").alias("offset"), "trade_date", "close"
+    days = _days("close")
+    near = F.collect_list(F.struct("trade_date", "close")).over(days.rowsBetween(-window, window))
+    anchors = _at_events(_bars(prices, "close"), events, days, {"_near": near})
+    first = -F.least(F.lit(window), F.col("day_num") - 1)
+    return anchors.select("ticker", "event_date", first.alias("_first"), F.posexplode("_near").alias("_place", "_bar")).select(
+        "ticker", "event_date", (F.col("_first") + F.col("_place")).cast("int").alias("offset"), "_bar.trade_date", "_bar.close"
     )
 
 
@@ -229,8 +167,7 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     single = per_day.where(
         (F.col("_nn") == 0) | ((F.col("_nn") == F.col("_n")) & (F.col("_lo") == F.col("_hi")))
     ).withColumn("close", F.col("_lo"))
-    rows = single.select("ticker", "trade_date", "close", F.year("trade_date").alias(YEAR))
-    lagged = previous_row(rows, ["ticker"], ["trade_date"], [YEAR], ["close"])
+    lagged = previous_row(single.select("ticker", "trade_date", "close"), ["ticker"], ["trade_date"], ["close"])
     return lagged.where(F.col("prev_exists")).select(
         "ticker",
         "trade_date",
@@ -277,30 +214,19 @@ def event_volume_ratio(prices: DataFrame, events: DataFrame, window: int = 5) ->
     after it; ``volume_ratio`` is after over before, rounded to 4 places
     (NULL when the volume before is zero or unknown). There is no row unless
     all ``2 * window`` days are stored; NULL volumes are left out of the
-    averages. Like the returns, each event's days are reached by equi-joins
-    on the trading-day number, so no ticker's history is gathered in one task.
+    averages.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    numbered, spans = _numbering(prices, ("volume",))
-    anchors = _anchors(numbered, spans, events)
-    offsets = F.explode(F.sequence(F.lit(-window), F.lit(window - 1)))
-    targets = anchors.select("ticker", "event_date", "anchor_date", "day_num", offsets.alias("_o")).select(
-        "ticker",
-        "event_date",
-        "anchor_date",
-        (F.col("day_num") + F.col("_o")).alias("_target"),
-        (F.col("_o") >= 0).alias("_after"),
-    )
-    bars = numbered.select("ticker", F.col("day_num").alias("_target"), "volume")
-    hit = targets.join(bars, ["ticker", "_target"])
-    per = hit.groupBy("ticker", "event_date", "anchor_date").agg(
-        F.count(F.when(~F.col("_after"), True)).alias("_nb"),
-        F.count(F.when(F.col("_after"), True)).alias("_na"),
-        F.avg(F.when(~F.col("_after"), F.col("volume"))).alias("avg_volume_before"),
-        F.avg(F.when(F.col("_after"), F.col("volume"))).alias("avg_volume_after"),
-    )
-    full = per.where((F.col("_nb") == window) & (F.col("_na") == window))
+    days = _days("close", "volume")
+    before, after = days.rowsBetween(-window, -1), days.rowsBetween(0, window - 1)
+    around = {
+        "_nb": F.count(F.lit(1)).over(before),
+        "_na": F.count(F.lit(1)).over(after),
+        "avg_volume_before": F.avg("volume").over(before),
+        "avg_volume_after": F.avg("volume").over(after),
+    }
+    full = _at_events(_bars(prices, "close", "volume"), events, days, around).where((F.col("_nb") == window) & (F.col("_na") == window))
     return full.select(
         "ticker",
         "event_date",

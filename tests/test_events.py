@@ -102,19 +102,19 @@ def test_multi_window_equals_single_windows(spark):
     assert multi == single
 
 
-def test_chunked_numbering_equals_plain_window(spark):
+def test_numbering(spark):
     rows, _ = _random_prices(4)
     prices = table(spark, "stored_prices", rows)
-    got = bag(ev.trading_day_index(prices).drop(ev.YEAR).collect())
+    got = bag(ev.trading_day_index(prices).collect())
     w = Window.partitionBy("ticker").orderBy("trade_date")
     plain = prices.select("ticker", "trade_date", "close", F.row_number().over(w).alias("day_num"))
     assert got == bag(plain.collect())
 
 
-def test_previous_row_across_chunks(spark):
+def test_previous_row(spark):
     rows, _ = _random_prices(5)
-    prices = table(spark, "stored_prices", rows).withColumn("_y", F.year("trade_date"))
-    got = previous_row(prices, ["ticker"], ["trade_date"], ["_y"], ["close"])
+    prices = table(spark, "stored_prices", rows)
+    got = previous_row(prices, ["ticker"], ["trade_date"], ["close"])
     w = Window.partitionBy("ticker").orderBy("trade_date")
     plain = prices.withColumn("pc", F.lag("close").over(w))
     assert bag(got.select("ticker", "trade_date", "prev_close").collect()) == bag(

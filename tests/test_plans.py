@@ -42,41 +42,21 @@ def test_price_scan_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<ticker:string,trade_date:date,open" not in text
 
 
-def test_event_windows_are_split_by_year(spark, sf001):
-    text = jobs.trading_day_index(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    # the row-numbering window is partitioned by ticker and year, never by ticker alone
-    assert "windowspecdefinition(ticker#" in text and "_year#" in text
-
-
-def test_hot_ticker_is_numbered_by_many_tasks(spark):
-    """One ticker with most of the bars still spreads over tasks, and its numbers stay exact."""
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from fundlens.operators import events as ev
-    from tests.helpers import table
-
-    rows = [("HOT", dt.date(2000, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, float(i), 1) for i in range(20 * 365)]
-    rows += [("COLD", dt.date(2010, 1, 1), 1.0, 1.0, 1.0, 5.0, 1)]
-    prices = table(spark, "stored_prices", rows)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_event_study_shuffles_bars_once(spark, sf001):
+    """Without any automatic broadcast, the closes go through one shuffle."""
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in limits:
+        spark.conf.set(name, "-1")
     try:
-        numbered = ev.trading_day_index(prices).where(F.col("ticker") == "HOT")
-        parts = numbered.select(F.spark_partition_id().alias("p")).distinct().count()
-        assert parts > 1
-        got = sorted((r["trade_date"], r["day_num"]) for r in numbered.collect())
-        assert [n for _, n in got] == list(range(1, 20 * 365 + 1))
+        df = jobs.event_study(spark, sf001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        for name in limits:
+            spark.conf.unset(name)
+    assert final.count("Exchange hashpartitioning(ticker#") == 1
+    assert "SortMergeJoin" not in final
 
 
-def test_event_study_shuffles_bars_once(spark, sf001):
-    """Every pass of the event study reads the one shuffle of (ticker, year) bars."""
-    df = jobs.event_study(spark, sf001)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    final = plan.split("+- == Initial Plan ==")[0]
-    bar_scans = [line for line in final.splitlines() if "FileScan parquet [ticker" in line and "close" in line]
-    assert len(bar_scans) == 1
-    assert "ReusedExchange [ticker" in final
+def test_revenue_growth_shuffles_once(spark, sf001):
+    assert _plan(jobs.revenue_growth(spark, sf001)).count("hashpartitioning") == 1
