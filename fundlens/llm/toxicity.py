@@ -12,6 +12,7 @@ per triple however many landmarks there are.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -98,12 +99,13 @@ def project(letters: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def embed(letters: np.ndarray) -> np.ndarray:
     """Normalised triple vectors, one column per row of ``letters``."""
     out = np.zeros((LETTERS**3, len(letters)), np.float32)
-    norm = np.full(len(letters), 1e-9)
+    norm = np.full(len(letters), 1e-9, np.float32)
     column = np.broadcast_to(np.arange(len(letters))[:, None], letters.shape)
     for number, whole, decay in _triples(letters):
         np.add.at(out, (number[whole], column[:, : number.shape[1]][whole]), decay)
         norm += decay**2 * whole.sum(1)
-    return (out / np.sqrt(norm)).astype(np.float32)
+    out /= np.sqrt(norm)
+    return out
 
 
 def text_words(text: str | None) -> list[str]:
@@ -171,7 +173,7 @@ def train(pairs: list[tuple[str, int]], share: float, landmarks: int = 150, roun
 
     A third of the pairs sets the score curve. Without texts of both labels every score is ``share``.
     """
-    texts = [(sorted({w.lower() for w in text_words(t)}), y) for t, y in sorted(pairs, key=lambda p: p[1])]
+    texts = [(sorted({sys.intern(w.lower()) for w in text_words(t)}), y) for t, y in sorted(pairs, key=lambda p: p[1])]
     fit = [x for k, x in enumerate(texts) if k % 3]
     if len({y for _, y in fit}) < 2 or len({y for _, y in texts[::3]}) < 2:
         share = min(max(share, 1e-6), 1 - 1e-6)
@@ -183,6 +185,7 @@ def train(pairs: list[tuple[str, int]], share: float, landmarks: int = 150, roun
     value, vector = np.linalg.eigh((marks.T @ marks).astype(np.float64))
     kept = value > 1e-4 * value.max()
     features = marks @ (vector[:, kept] / np.sqrt(value[kept])).astype(np.float32)  # Nystroem map, as weights of triples
+    del marks
 
     words = sorted(set(toxic) | set(clean))
     number = {w: k for k, w in enumerate(words)}
