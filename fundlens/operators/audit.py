@@ -274,7 +274,7 @@ def restated_comparatives(facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tags(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_tags(facts: DataFrame, rsd: float = 0.025) -> DataFrame:
     """Per filer, the exact entry count and an estimate of distinct (taxonomy, tag) pairs.
 
     HyperLogLog++ sketches merge across partitions, so a filer with very many
