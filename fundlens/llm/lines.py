@@ -2,7 +2,8 @@
 
 Lines are compared as sets of character shingles. MinHash signatures cut into bands
 bring similar lines together, the exact Jaccard similarity decides, and connected
-components of the links give the groups. Equal lines share an identity from the start.
+components of the links give the groups. Equal lines share an identity from the start,
+which is all that lines shorter than a shingle need.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ TILE = 2048
 
 
 class Lines:
-    """The lines of a batch of texts that are long enough to compare."""
+    """The lines of a batch of texts that are not blank."""
 
-    def __init__(self, texts: list[str | None], least: int):
+    def __init__(self, texts: list[str | None]):
         self.lines, owner, place = [], [], []
         for i, text in enumerate(texts):
             if text:
                 for k, line in enumerate(text.split("\n")):
-                    if len(line) >= least and len(line := " ".join(line.lower().split())) >= least:
+                    if line := " ".join(line.lower().split()):
                         self.lines.append(line)
                         owner.append(i)
                         place.append(k)
@@ -85,14 +86,16 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def _candidates(given: DataFrame, least: int) -> DataFrame:
+def _candidates(given: DataFrame) -> DataFrame:
     """Links ``a, b`` between identities of lines that share a band."""
     n = blocks.bucket_count(given, "text", 24_000_000)
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks.slices(batches):
-            lines = Lines(batch.column(1).to_pylist(), least)
+            lines = Lines(batch.column(1).to_pylist())
             ids, at = np.unique(lines.ids, return_index=True)
+            long = np.fromiter((len(lines.lines[k]) >= SHINGLE for k in at.tolist()), bool, len(at))
+            ids, at = ids[long], at[long]
             keys, size = [np.empty((0, BANDS), np.uint64)], 0
             part: list[str] = []
             for k in at.tolist():
@@ -164,7 +167,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, least: int, similarity: float) -> DataFrame:
+def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """Links between identities with similar lines, within the components of ``candidates``.
 
     A component of many lines is dealt to tiles, and every pair of its tiles compared,
@@ -180,7 +183,7 @@ def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, least:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks.slices(batches):
-            found = Lines(batch.column(1).to_pylist(), least)
+            found = Lines(batch.column(1).to_pylist())
             asked = [{w["id"]: w["component"] for w in row} for row in batch.column(2).to_pylist()]
             rows = {}
             for owner, own, line in zip(found.owner.tolist(), found.ids.view(np.int64).tolist(), found.lines, strict=True):
@@ -204,7 +207,7 @@ def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, least:
     return paired.groupBy("bucket").applyInArrow(lambda t: _compare(t, similarity), "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, least: int = 20, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``removed``: the numbers of its lines that repeat another line.
 
     Of each group of lines the one with the smallest ``doc_id``, then line number stays.
@@ -214,35 +217,33 @@ def repeated_lines(docs: DataFrame, least: int = 20, similarity: float = 0.8) ->
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks.slices(batches):
-            found = Lines(batch.column(1).to_pylist(), least)
+            found = Lines(batch.column(1).to_pylist())
             columns = [pa.array(found.ids.view(np.int64)), pa.array(batch.column(0).to_numpy()[found.owner]), pa.array(found.place)]
             yield pa.record_batch(columns, names=["id", "doc_id", "line"])
 
     lines = given.mapInArrow(listed, "id long, doc_id long, line int").checkpoint()
-    candidates = connected(_candidates(given, least))
-    groups = connected(_verified(given, lines, candidates, least, similarity))
+    candidates = connected(_candidates(given))
+    groups = connected(_verified(given, lines, candidates, similarity))
     grouped = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(F.coalesce("component", "id").alias("key"), "doc_id", "line")
     first = grouped.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = grouped.join(first, "key").where(F.struct("doc_id", "line") != F.col("first"))
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, least: int = 20, similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with ``text`` without repeated lines, and ``n_lines`` and ``n_removed``.
 
     Lines are the parts between line feeds, compared in lower case with white space runs
-    as one space. Those shorter than ``least`` characters always stay. Lines group over
-    links of a Jaccard similarity of ``similarity`` or more between their sets of
-    8-character shingles; one line of a group stays.
+    as one space. Blank ones always stay. Lines group over links of a Jaccard similarity
+    of ``similarity`` or more between their sets of 8-character shingles, and shorter
+    lines if they are equal; one line of a group stays.
 
     A null text has no lines and stays null. Rows that repeat a ``doc_id`` count as one
     document, and rows without one are neither compared nor changed. All columns stay,
     but for ``n_lines`` and ``n_removed``, which are replaced. An empty table gives no
     rows.
     """
-    if least < SHINGLE:
-        raise ValueError(f"least must be {SHINGLE} or more")
-    removed = repeated_lines(docs, least, similarity).toDF("_line_doc", "_line_gone")
+    removed = repeated_lines(docs, similarity).toDF("_line_doc", "_line_gone")
     split = F.split("text", "\n")
     left = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_line_gone", i)), "\n")
     marked = docs.join(removed, F.col("doc_id").cast("long") == F.col("_line_doc"), "left")

@@ -13,14 +13,14 @@ def sets(text):
     return {text[i : i + 8] for i in range(len(text) - 7)}
 
 
-def plain(rows, least=20, similarity=0.8):
-    """Texts left, by comparing every pair of long lines."""
+def plain(rows, similarity=0.8):
+    """Texts left, by comparing every pair of lines that are not blank."""
     found = []
     for d, text in rows:
         for k, line in enumerate((text or "").split("\n")):
             norm = " ".join(line.lower().split())
-            if d is not None and len(norm) >= least:
-                found.append((d, k, sets(norm)))
+            if d is not None and norm:
+                found.append((d, k, sets(norm) or {norm}))
     found.sort(key=lambda x: x[:2])
     group = list(range(len(found)))
     for i, a in enumerate(found):
@@ -66,6 +66,15 @@ def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     test_matches_all_pairs(spark)
 
 
+def test_short_lines(spark):
+    """Equal lines group at any length, nearly equal ones from the first shingle on."""
+    rows = [(1, "Les.\n\n}\nabcdefghijkl\nSee also"), (2, "les. \n\n}\nabcdefghijklm\nSee below\nLes"), (3, "}\n \nSEE  ALSO\nLes.\nabcdefg\nabcdefgh")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r["doc_id"]: r["text"] for r in found}
+    assert left == {1: rows[0][1], 2: "\nSee below\nLes", 3: " \nabcdefg\nabcdefgh"} == dict(plain(rows))
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 3, 3: 3}
+
+
 def test_bands_find_similar_lines():
     """Pairs at a similarity near 0.85 share a band almost always, unlike lines almost never."""
     rng = random.Random(2)
