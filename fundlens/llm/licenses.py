@@ -5,9 +5,9 @@ that overlap by half, and MinHash bands bring each window together with the noti
 share a part of it. What a notice and the text around such a window really have in common
 decides. Everything is built from Spark's own column functions.
 
-A band is one minimum, because the shortest notice is a single shingle and makes up only a
-quarter of its windows: with 12 bands and two windows around each shingle, one in a
-thousand such notices goes unseen, and longer ones practically never.
+A notice of five shingles or more holds a whole window wherever it stands. A shorter one
+may share every window with the words around it, so its shingles are also looked up one by
+one. An unchanged notice is therefore always met.
 """
 
 from __future__ import annotations
@@ -69,18 +69,24 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, step: int) -> DataFrame:
-    """``texts`` with a row for every window's start ``at`` and band ``key``."""
+    """``texts`` with a row for every window's start ``at``, ``band`` and ``key``.
+
+    Bands from :data:`BANDS` on hold the single shingles up to the next window's start.
+    """
     starts = F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(step))
-    windows = texts.withColumn("at", F.explode(starts)).withColumn("band", F.explode(F.array(*map(F.lit, range(BANDS)))))
+    windows = texts.withColumn("at", F.explode(starts)).withColumn("band", F.explode(F.array(*map(F.lit, range(BANDS + step)))))
     shingles = [F.get("shingles", F.col("at") + k) for k in range(WINDOW)]
-    return windows.withColumn("key", F.least(*[F.when(s.isNotNull(), F.xxhash64(s, "band")) for s in shingles]))
+    lowest = F.least(*[F.when(s.isNotNull(), F.xxhash64(s, "band")) for s in shingles])
+    single = F.get("shingles", F.col("at") + F.col("band") - BANDS)
+    return windows.withColumn("key", F.when(F.col("band") < BANDS, lowest).when(single.isNotNull(), F.xxhash64(single, F.lit(BANDS))))
 
 
 def notice_bands(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """``key``, ``license`` and ``notice`` (its distinct shingles) of every notice's windows."""
+    """``key``, ``license`` and ``notice`` (its distinct shingles) of every notice's windows, and of a short one's shingles."""
     rows = F.explode(F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices]))
     texts = _with_shingles(spark.range(1).select(rows.alias("row")).select("row.license", "row.text"))
-    return _windows(texts, 1).select("key", "license", F.array_distinct("shingles").alias("notice")).where("key is not null").distinct()
+    windows = _windows(texts, 1).where((F.col("band") < BANDS) | (F.size("shingles") < WINDOW + STEP - 1))
+    return windows.select("key", "license", F.array_distinct("shingles").alias("notice")).where("key is not null").distinct()
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = 0.8) -> DataFrame:

@@ -25,6 +25,20 @@ def test_finds_every_notice_at_any_place(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_short_notices_are_never_missed(spark):
+    """Made-up notices of one shingle, each at the start, in the middle and at the end of texts."""
+    rng = random.Random(5)
+    filler = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    notices = [(f"made up {k}", filler(5)) for k in range(100)]
+    rows, expected = [], set()
+    for name, notice in notices:
+        for before, after in [(0, 20), (10, 20), (11, 20), (20, 0), (21, 0)] * 4:
+            expected.add((len(rows), name))
+            rows.append((len(rows), f"{filler(before)} {notice}. {filler(after)}".strip()))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == expected
+
+
 def test_changed_notice_must_share_most_shingles(spark):
     words = [f"w{k}" for k in range(44)]  # 40 shingles; a changed word breaks up to five
     notice = [("made up", " ".join(words))]
