@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import labelled, leaks, licenses, lines, outliers, packing, passages, quality, simhash, toxicity
+from fundlens.llm import labelled, language, leaks, licenses, lines, outliers, packing, passages, quality, simhash, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +77,15 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without lines that nearly repeat another, and its line counts."""
     return lines.drop_repeated_lines(_table(spark, root, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_languages(spark: SparkSession, root: str, pieces: str | None = None) -> DataFrame:
+    """Language of every document and whether training held it out (every fourth fold).
+
+    ``pieces`` is a SentencePiece model file; by default the one in the folder that
+    ``TOKENIZER_DIR`` names.
+    """
+    docs, fold = _table(spark, root, "documents"), labelled.fold(F.col("doc_id"), 4)
+    vocabulary = language.Vocabulary.load(pieces or os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    found = language.predict(docs, language.train_on(docs.where(fold != 2), vocabulary))
+    return found.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
