@@ -55,8 +55,9 @@ def connected(links: DataFrame) -> DataFrame:
     ignored. Each task first thins its own links. Then every node's neighbours are
     linked to the smallest among them, larger ones first and smaller ones next, until
     nothing changes; a chain of n links takes about log n steps. Every step is a
-    grouped minimum and an equi-join, so no component gathers in one task, and each
-    is written to the shared checkpoint folder.
+    grouped minimum and an equi-join, and each is written to the shared checkpoint
+    folder. The minima are written before they are joined, as Spark splits a node with
+    very many neighbours over tasks only then; so no component gathers in one task.
     """
     a, b = (F.col(c).cast("long") for c in links.columns[:2])
     edges = links.select(a.alias("a"), b.alias("b")).where("a != b").mapInArrow(_thin, "a long, b long")
@@ -68,9 +69,10 @@ def connected(links: DataFrame) -> DataFrame:
             break
         last = state
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        low = settled(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        low = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = settled(larger)
+        low = settled(larger.groupBy("a").agg(F.min("b").alias("m")))
         smaller = larger.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = settled(smaller.unionAll(low.toDF("a", "b")).distinct())
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))

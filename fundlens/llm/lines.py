@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundlens.llm import blocks
 from fundlens.llm.components import connected, forest
 from fundlens.llm.text import mix, odd_numbers
-from fundlens.session import checkpoint_dir
+from fundlens.session import checkpoint_dir, settled
 
 SHINGLE = 8
 ROWS = 5
@@ -120,17 +120,17 @@ def _candidates(given: DataFrame) -> DataFrame:
     return given.mapInArrow(bands, "bucket int, key binary, id binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
-def similar(values: np.ndarray, starts: np.ndarray, own: int, similarity: float) -> Iterator[tuple[int, int]]:
+def similar(values: np.ndarray, starts: np.ndarray, own: int, component: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
     """Links that join all pairs of sets with a Jaccard similarity of ``similarity`` or more.
 
     ``values`` holds the sets one after another, each sorted, beginning at ``starts``.
     Pairs are formed within the sets, or between the first ``own`` and the others if
-    there are others. A set is compared with those not in its component yet.
+    there are others. Sets with equal numbers in ``component`` are known to be joined, and
+    a set is compared with those not joined to it yet.
     """
-    n = len(starts)
+    n, component = len(starts), component.copy()
     sizes = np.diff(np.r_[starts, len(values)])
     line = np.repeat(np.arange(n), sizes)
-    component = np.arange(n)
     for i in range(own):
         first = own if own < n else i + 1
         unlike = component[first:] != component[i]
@@ -141,15 +141,16 @@ def similar(values: np.ndarray, starts: np.ndarray, own: int, similarity: float)
         shared = np.bincount(line[starts[first] :][hit] - first, minlength=n - first)
         close = unlike & (shared >= similarity * (sizes[first:] + sizes[i] - shared))
         for j in (np.flatnonzero(close) + first).tolist():
-            component[component == component[j]] = component[i]
-            yield i, j
+            if component[j] != component[i]:
+                component[component == component[j]] = component[i]
+                yield i, j
 
 
 def _compare(table: pa.Table, similarity: float) -> pa.Table:
-    """Links between the lines of each tile pair in ``table``."""
+    """Links between the lines of each tile pair in ``table``, from each line to its smallest."""
     table = table.sort_by([(c, "ascending") for c in ("component", "i", "j", "part", "id")])
     columns = [table[c].to_numpy() for c in ("component", "i", "j")]
-    part, ids = table["part"].to_numpy(), table["id"].to_numpy()
+    part, ids, root = (table[c].to_numpy() for c in ("part", "id", "root"))
     hashes, line = shingles(table["text"].to_pylist())
     keys = np.sort(line.astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24))
     keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
@@ -161,17 +162,19 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
         own = int((part[x:y] == part[x]).sum())
         if columns[1][x] != columns[2][x] and own == y - x:
             continue
-        for i, j in similar(keys[starts[x] : starts[y]], starts[x:y] - starts[x], own, similarity):
-            a.append(ids[x + i])
-            b.append(ids[x + j])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        for i, j in similar(keys[starts[x] : starts[y]], starts[x:y] - starts[x], own, root[x:y], similarity):
+            a.append(root[x + i])
+            b.append(root[x + j])
+    a, b = forest(np.array(a, np.int64), np.array(b, np.int64))
+    return pa.table({"a": a, "b": b})
 
 
 def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """Links between identities with similar lines, within the components of ``candidates``.
 
-    A component of many lines is dealt to tiles, and every pair of its tiles compared,
-    so that no comparison holds more than two tiles.
+    A component of many lines is dealt to tiles. The lines of each tile are compared and
+    joined first, then those of every pair of its tiles; so no comparison holds more than
+    two tiles, and two tiles of lines that are all alike add one link.
     """
     wanted = (
         lines.join(candidates.withColumnRenamed("node", "id"), "id")
@@ -193,18 +196,24 @@ def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, similar
             columns = [pa.array(component, pa.int64()), pa.array(ids, pa.int64()), pa.array(texts, pa.string())]
             yield pa.record_batch(columns, names=["component", "id", "text"])
 
-    texts = given.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(fetch, "component long, id long, text string")
-    tiles = candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n"))
+    texts = settled(given.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(fetch, "component long, id long, text string"))
+    tiles = settled(candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n")))
     compared = tiles.agg(F.sum(F.col("tiles") * F.col("n"))).first()[0] or 0
     buckets = max(int(given.sparkSession.conf.get("spark.sql.shuffle.partitions")), compared // 20_000 + 1)
     part = F.pmod(F.xxhash64("id"), "tiles").cast("int").alias("part")
-    paired = (
-        texts.join(tiles, "component")
-        .select("component", "id", "text", part, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .select("component", "id", "text", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-        .withColumn("bucket", F.pmod(F.xxhash64("component", "i", "j"), F.lit(buckets)))
-    )
-    return paired.groupBy("bucket").applyInArrow(lambda t: _compare(t, similarity), "a long, b long")
+    placed = texts.join(tiles, "component").select("component", "id", "text", "tiles", part)
+
+    def compare(paired: DataFrame) -> DataFrame:
+        dealt = paired.withColumn("bucket", F.pmod(F.xxhash64("component", "i", "j"), F.lit(buckets)))
+        return dealt.groupBy("bucket").applyInArrow(lambda t: _compare(t, similarity), "a long, b long")
+
+    columns = ["component", "id", "text", "part"]
+    within = settled(compare(placed.select(*columns, F.col("part").alias("i"), F.col("part").alias("j"), F.col("id").alias("root"))))
+    many = placed.where("tiles > 1").join(within.toDF("id", "smallest"), "id", "left")
+    others = F.explode(F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda k: k != F.col("part"))).alias("other")
+    paired = many.select(*columns, F.coalesce("smallest", "id").alias("root"), others)
+    across = compare(paired.select(*columns, "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+    return within.unionAll(across)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -225,13 +234,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     candidates = connected(_candidates(given))
     groups = connected(_verified(given, lines, candidates, similarity))
     grouped = lines.join(groups.withColumnRenamed("node", "id"), "id", "left").select(F.coalesce("component", "id").alias("key"), "doc_id", "line")
-    first = grouped.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = settled(grouped.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1"))
     again = grouped.join(first, "key").where(F.struct("doc_id", "line") != F.col("first"))
     return again.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with ``text`` without repeated lines, and ``n_lines`` and ``n_removed``.
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, counts: bool = True) -> DataFrame:
+    """``docs`` with ``text`` without repeated lines, and with ``counts`` ``n_lines`` and ``n_removed``.
 
     Lines are the parts between line feeds, compared in lower case with white space runs
     as one space. Blank ones always stay. Lines group over links of a Jaccard similarity
@@ -239,17 +248,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines if they are equal; one line of a group stays.
 
     A null text has no lines and stays null. Rows that repeat a ``doc_id`` count as one
-    document, and rows without one are neither compared nor changed. All columns stay,
-    but for ``n_lines`` and ``n_removed``, which are replaced. An empty table gives no
-    rows.
+    document, and rows without one are neither compared nor changed. All columns stay;
+    ``counts`` replaces columns of the same names. An empty table gives no rows.
     """
     removed = repeated_lines(docs, similarity).toDF("_line_doc", "_line_gone")
     split = F.split("text", "\n")
     left = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_line_gone", i)), "\n")
     marked = docs.join(removed, F.col("doc_id").cast("long") == F.col("_line_doc"), "left")
-    counted = {
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long"),
-        "n_removed": F.coalesce(F.size("_line_gone"), F.lit(0)).cast("long"),
-        "text": F.when(F.col("_line_gone").isNull(), F.col("text")).otherwise(left),
-    }
-    return marked.withColumns(counted).drop("_line_doc", "_line_gone")
+    changed = {"text": F.when(F.col("_line_gone").isNull(), F.col("text")).otherwise(left)}
+    if counts:
+        changed["n_lines"] = F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long")
+        changed["n_removed"] = F.coalesce(F.size("_line_gone"), F.lit(0)).cast("long")
+    return marked.withColumns(changed).drop("_line_doc", "_line_gone")

@@ -133,8 +133,8 @@ class Model:
     def margins(self, words: list[str]) -> np.ndarray:
         """Decision value of each word; -2 for words without letters."""
         out = np.full(len(words), -2.0, np.float32)
-        for i in range(0, len(words), 50_000):
-            letters, owner = spelled(words[i : i + 50_000])
+        for i in range(0, len(words), 5_000):
+            letters, owner = spelled(words[i : i + 5_000])
             np.maximum.at(out, owner + i, np.maximum(project(letters, self.weights), -2))
         return out
 
@@ -225,7 +225,7 @@ def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
     def run(texts: pa.Array) -> np.ndarray:
         bags = [text_words(t) for t in texts.to_pylist()]
         new = list({w for words in bags for w in words if w not in known})
-        if len(known) + len(new) > 300_000:
+        if len(known) + len(new) > 50_000:
             known.clear()
             new = list({w for words in bags for w in words})
         known.update(zip(new, model.margins(new).tolist(), strict=True))
@@ -243,7 +243,7 @@ def score(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _scorer(model)
-        for batch in blocks.slices(batches):
+        for batch in blocks.slices(batches, most=1_000_000):
             yield pa.record_batch([batch.column(0), pa.array(scores(batch.column(1)), pa.float64())], names=["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
@@ -251,12 +251,17 @@ def score(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns.
+
+    A model that was trained without texts of both labels knows no insults: all rows stay.
+    """
+    if not model.slope:
+        return docs
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _scorer(model)
-        for batch in blocks.slices(batches):
+        for batch in blocks.slices(batches, most=1_000_000):
             yield batch.filter(pa.array(scores(batch.column(at)) < limit, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

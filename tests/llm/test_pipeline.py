@@ -45,6 +45,21 @@ def test_stages(spark, scratch):
     assert ids["packing"] == ids["benchmark decontamination"]
 
 
+def test_odd_tables(spark, scratch):
+    """Columns named like the operators' own stay, only toxic labels teach nothing, and no rows give none."""
+    made_up_folder(spark, scratch)
+    spark.createDataFrame([(d, 1) for d in range(200)], "doc_id long, toxic int").write.parquet(f"{scratch}/one/labels.parquet")
+    spark.read.parquet(f"{scratch}/documents.parquet").write.parquet(f"{scratch}/one/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet").drop("n_chars").selectExpr("*", "doc_id % 5 as n_lines", "'x' as score")
+    kept = corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/one")
+    assert kept.count() == docs.count()
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs, scratch)
+    assert lines.columns == docs.columns
+    assert lines.where("n_lines != doc_id % 5").count() == 0
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), scratch).collect() == []
+
+
 def test_run_packs_everything_kept(spark, scratch):
     made_up_folder(spark, scratch)
     packed = corpus_pipeline.run(spark, scratch)
