@@ -10,17 +10,20 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
+#: ASCII marks that a tokenizer keeps apart from a letter or digit before them, whatever follows.
+_MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+
 
 class WordEncoder(dict):
     """Word (bytes without white space) to its token ids, as bytes of ``kind``.
 
     For tokenizers that lower-case, drop white space and never join text across it: a
     text's ids are then those of its words in order, and most words recur. A word is
-    looked up in lower case and without the stops at its end before the
+    looked up in lower case and without the marks at its end before the
     tokenizer sees it. :attr:`by_word` tells whether a tokenizer is of this kind.
     """
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -44,13 +47,14 @@ class WordEncoder(dict):
         return {c: pieces[0][1:-1] for c, pieces in found.items() if len(pieces) == 1}
 
     def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(b".,!?;:)")
+        low = word.lower()
+        core = low.rstrip(_MARKS)
         if self.special.search(word):
             value = self._packed(self._ids(word.decode()))
-        elif (low := word.lower()) != word:
-            value = self[low]
         elif core != word and (core[-1:].isalnum() or core.decode()[-1:] in self.letters):
-            value = self[core] + self[word[len(core) :]]
+            value = self[core] + self[low[len(core) :]] if len(core) < len(low) else self[core]
+        elif low != word:
+            value = self[low]
         else:
             text, tokenize = word.decode(), self.tokenizer.model.tokenize
             try:
