@@ -21,6 +21,7 @@ from fundlens.operators import events as ev
 from fundlens.operators import incremental as inc
 from fundlens.operators import issuers
 from fundlens.operators import normalize as norm
+from fundlens.operators import series, valuation
 from fundlens.plans import dashboard
 from fundlens.sources import fetch
 from fundlens.sources import tables as src
@@ -499,3 +500,41 @@ def stale_financials(spark: SparkSession, root: str) -> DataFrame:
 def issuer_groups(spark: SparkSession, root: str) -> DataFrame:
     """Directory filers grouped through shared tickers."""
     return issuers.issuer_groups(_t(spark, root, "ticker_directory"))
+
+
+# Series and valuation ------------------------------------------------------
+
+
+def daily_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Market value and price ratios of every ticker and trading day, from figures filed by then."""
+    return valuation.daily_valuation(_t(spark, root, "stored_prices"), _t(spark, root, "ticker_directory"), _t(spark, root, "fact_entries"))
+
+
+def abnormal_event_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Return of every ticker around every event beyond what the market's move explains."""
+    return ev.abnormal_event_returns(_t(spark, root, "stored_prices"), _t(spark, root, "policy_events"))
+
+
+def policy_event_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and margin of every company in the fiscal years before and after every event."""
+    return series.policy_event_fundamentals(_t(spark, root, "stored_financials"), _t(spark, root, "policy_events"))
+
+
+def quarterly_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and net income per requested ticker and fiscal quarter."""
+    return series.quarterly_financials(_resolved(spark, root), _t(spark, root, "fact_entries"))
+
+
+def continuous_revenue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested ticker's revenue year by year, with gaps and unknown tags marked."""
+    return series.continuous_revenue_history(_resolved(spark, root), _t(spark, root, "fact_entries"))
+
+
+def foreign_issuer_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Annual revenue and net income of foreign issuers, from their 20-F reports."""
+    return series.foreign_issuer_financials(_t(spark, root, "fact_entries"))
+
+
+def audit_overlapping_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fiscal periods that overlap without being equal."""
+    return au.audit_overlapping_periods(_t(spark, root, "stored_financials"))

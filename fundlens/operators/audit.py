@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import schemas
@@ -34,6 +34,24 @@ def audit_duplicate_periods(fin: DataFrame, metrics: Sequence[str] = AUDIT_METRI
     return pairs.groupBy("ticker", "metric").agg(F.sum("_n").cast("long").alias("n_rows"))
 
 
+def audit_overlapping_periods(financials: DataFrame) -> DataFrame:
+    """Groups of stored periods of one ticker and metric that share days without being equal.
+
+    Periods are swept by start, with the latest end so far; one that starts after it opens
+    a new group. ``n_rows`` counts every stored row of the group's periods. Periods that
+    end before they start are left out, and equal periods alone form no group.
+    """
+    known = financials.where(F.col("metric").isin(schemas.REVENUE, schemas.NET_INCOME) & (F.col("period_end") >= F.col("period_start")))
+    periods = known.groupBy("ticker", "metric", "period_start", "period_end").agg(F.count("*").alias("n"))
+    sweep = Window.partitionBy("ticker", "metric").orderBy("period_start", "period_end")
+    reached = F.max("period_end").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    opened = periods.withColumn("opens", (reached.isNull() | (F.col("period_start") > reached)).cast("int"))
+    groups = opened.withColumn("group", F.sum("opens").over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return groups.groupBy("ticker", "metric", "group").agg(
+        F.min("period_start").alias("first_start"), F.max("period_end").alias("last_end"), F.count("*").alias("n_periods"), F.sum("n").alias("n_rows")
+    ).where("n_periods > 1").drop("group")
+
+
 def audit_missing_years(fin: DataFrame, metrics: Sequence[str] = AUDIT_METRICS) -> DataFrame:
     """Years of period end absent strictly between a series' first and last year.
 

@@ -151,6 +151,59 @@ def price_event_window_panel(prices: DataFrame, events: DataFrame, window: int =
     )
 
 
+def single_closes(prices: DataFrame) -> DataFrame:
+    """``ticker``, ``trade_date`` and ``close`` of the days with exactly one distinct close.
+
+    NULL and NaN closes don't count, repeats count once, and a day with two different
+    closes is left out.
+    """
+    known = prices.where("ticker is not null and trade_date is not null and close is not null and not isnan(close)")
+    days = known.groupBy("ticker", "trade_date").agg(F.min("close").alias("close"), F.max("close").alias("_high"))
+    return days.where("close = _high").drop("_high")
+
+
+def simple_returns(prices: DataFrame) -> DataFrame:
+    """``r``, the unrounded return of each day of :func:`single_closes` over the one before it.
+
+    There is none after a close of zero.
+    """
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    moved = single_closes(prices).withColumn("_before", before).where("_before != 0")
+    return moved.select("ticker", "trade_date", (F.col("close") / F.col("_before") - 1).alias("r"))
+
+
+def abnormal_event_returns(prices: DataFrame, events: DataFrame, window: int = 5, estimation: int = 120) -> DataFrame:
+    """Return around each event beyond what the market's move explains, with its t-statistic.
+
+    The market's return is the mean of all other tickers' that day; days without one don't
+    count. A line of the ticker's return on the market's is fitted by least squares over
+    the ``estimation`` days before the event's window, and the window's returns are summed
+    as far as they differ from it. There is a row where all days are stored and the market
+    moved. The statistic is NULL where the line fits exactly.
+
+    The line is fitted only at the anchors, on the days' own values: sums kept along the
+    whole history would lose the digits that tell a perfect fit.
+    """
+    returns = simple_returns(prices)
+    market = returns.groupBy("trade_date").agg(F.sum("r").alias("_sum"), F.count("*").alias("_n")).where("_n > 1")
+    days = returns.join(market, "trade_date").select("ticker", "trade_date", "r", ((F.col("_sum") - F.col("r")) / (F.col("_n") - 1)).alias("m"))
+    anchors = _at_events(days.select("ticker", "trade_date"), events, _days(), {})
+    history = days.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("trade_date", "r", "m"))).alias("days"))
+    first = F.col("day_num") - window - estimation
+    whole = anchors.join(history, "ticker").where((first >= 1) & (F.col("day_num") + window <= F.size("days")))
+    total = lambda days, value: F.aggregate(days, F.lit(0.0), lambda acc, d: acc + value(d))
+    cut = whole.select("ticker", "event_date", "anchor_date", F.slice("days", first, estimation).alias("fit"), F.slice("days", first + estimation, 2 * window + 1).alias("around"))
+    mean = cut.withColumns({"_r": total("fit", lambda d: d["r"]) / estimation, "_m": total("fit", lambda d: d["m"]) / estimation})
+    square = total("fit", lambda d: (d["m"] - F.col("_m")) * (d["m"] - F.col("_m")))
+    moving = F.size(F.array_distinct(F.transform("fit", lambda d: d["m"]))) > 1
+    line = mean.where(moving).withColumn("beta", total("fit", lambda d: (d["m"] - F.col("_m")) * (d["r"] - F.col("_r"))) / square)
+    apart = lambda d: d["r"] - F.col("_r") - F.col("beta") * (d["m"] - F.col("_m"))
+    spread = F.sqrt(total("fit", lambda d: apart(d) * apart(d)) / (estimation - 2))
+    found = line.select("ticker", "event_date", "anchor_date", "beta", total("around", apart).alias("_a"), spread.alias("_s"))
+    t_stat = F.when(F.col("_s") >= 1e-9, F.col("_a") / (F.col("_s") * F.sqrt(F.lit(2.0 * window + 1))))
+    return found.select("ticker", "event_date", "anchor_date", "beta", (100 * F.col("_a")).alias("abnormal_return"), t_stat.alias("t_stat"))
+
+
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Close-to-close return of each stored day against the previous stored day.
 
