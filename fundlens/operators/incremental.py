@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.functions.exprs import DateLike, date_lit
+from fundlens.functions.exprs import DateLike, date_lit, nan_to_null
 from fundlens.operators.normalize import extract_financials, universe_tickers
 from fundlens.sources.tables import landed_to_rows
 
@@ -113,6 +113,23 @@ def backfill_prices(
     return latest.join(stored_days, ["ticker", "trade_date"], "left_anti")
 
 
+def rebuilt_prices(universe: DataFrame, stored_prices: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per ticker and day out of all stored rows and all landed bars of requested tickers.
+
+    A row with a close goes before one without, then a landed bar before a stored row, then
+    the one fetched last; it is taken whole. Bars dated on or after the day they were
+    fetched are partial and don't count. Days and tickers that only the store has stay.
+    """
+    whole = bars.where(F.to_date("Date") < F.to_date("fetched_at"))
+    landed = landed_to_rows(whole).join(universe_tickers(universe), "ticker", "left_semi").withColumn("_landed", F.lit(True))
+    prices = [nan_to_null(c) for c in ("open", "high", "low", "close")]
+    stored = stored_prices.select("ticker", "trade_date", *prices, "volume", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(False).alias("_landed"))
+    candidates = landed.unionByName(stored)
+    rank = F.struct(F.col("close").isNotNull().alias("known"), "_landed", "fetched_at", *PRICE_COLUMNS[2:])
+    best = candidates.groupBy("ticker", "trade_date").agg(F.max(rank).alias("_b"))
+    return best.select("ticker", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in PRICE_COLUMNS[2:]])
+
+
 def new_financials(extracted: DataFrame, marks: DataFrame) -> DataFrame:
     """Extracted annual entries ending strictly after the ticker's financial watermark.
 

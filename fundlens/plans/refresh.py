@@ -22,19 +22,23 @@ from pyspark.sql import types as T
 from fundlens.functions.exprs import DateLike, date_lit
 from fundlens.operators import incremental as inc
 from fundlens.operators import normalize as norm
+from fundlens.plans.watermarks import price_watermark_index
 from fundlens.session import checkpoint_dir
 from fundlens.sources.tables import append_rows, company_facts_quarantine, replace_table, scan_table, table_path
 
 
 @dataclass
 class Inputs:
-    """The landed and stored tables one refresh reads, as of its start."""
+    """The landed and stored tables one refresh reads, as of its start.
+
+    ``price_days`` has each ticker's latest stored day only, from the watermark index.
+    """
 
     universe: DataFrame
     directory: DataFrame
     facts: DataFrame
     bars: DataFrame
-    stored_prices: DataFrame
+    price_days: DataFrame
     stored_financials: DataFrame
 
     @classmethod
@@ -44,7 +48,7 @@ class Inputs:
             directory=scan_table(spark, landing, "ticker_directory"),
             facts=scan_table(spark, landing, "fact_entries"),
             bars=scan_table(spark, landing, "price_bars"),
-            stored_prices=scan_table(spark, store, "stored_prices", missing_ok=True),
+            price_days=price_watermark_index(spark, store).withColumnRenamed("last_date", "trade_date"),
             stored_financials=scan_table(spark, store, "stored_financials", missing_ok=True),
         )
 
@@ -54,7 +58,7 @@ class Inputs:
 
 def price_batch(inp: Inputs, as_of: DateLike) -> DataFrame:
     """New price rows for every requested ticker, checkpointed."""
-    return inc.new_prices(inp.universe, inp.stored_prices, inp.bars, as_of).checkpoint(eager=True)
+    return inc.new_prices(inp.universe, inp.price_days, inp.bars, as_of).checkpoint(eager=True)
 
 
 def fact_batch(inp: Inputs) -> DataFrame:
@@ -72,6 +76,7 @@ def refresh_prices(spark: SparkSession, landing: str, store: str, as_of: DateLik
     checkpoint_dir(spark)
     batch = price_batch(Inputs.load(spark, landing, store), as_of)
     append_rows(batch, store, "stored_prices")
+    price_watermark_index(spark, store)
     return batch
 
 
@@ -120,12 +125,13 @@ def daily_refresh(spark: SparkSession, landing: str, store: str, as_of: DateLike
     entries = fact_batch(inp)
     financials = norm.clean_financials(entries)
     resolved = inp.resolved()
-    status = inc.load_status(inp.universe, resolved, inp.facts, inp.stored_prices, inp.stored_financials, prices, entries)
+    status = inc.load_status(inp.universe, resolved, inp.facts, inp.price_days, inp.stored_financials, prices, entries)
     status = _write_report(status, store, "load_status", as_of, run_id)
     missing = _write_report(norm.missing_sources(resolved, inp.facts), store, "missing_sources", as_of, run_id)
     _write_report(company_facts_quarantine(spark, landing), store, "quarantined_facts", as_of, run_id)
     append_rows(prices, store, "stored_prices")
     append_rows(financials, store, "stored_financials")
+    price_watermark_index(spark, store)
     return RefreshRun(prices, financials, status, missing)
 
 
@@ -141,12 +147,25 @@ def refresh_counts(run: RefreshRun) -> DataFrame:
 def backfill_prices(spark: SparkSession, landing: str, store: str, start: DateLike = "1990-01-01", end: DateLike = "2020-01-01") -> DataFrame:
     """Add landed bars in ``[start, end)`` whose ticker and day are not stored yet."""
     checkpoint_dir(spark)
-    inp = Inputs.load(spark, landing, store)
-    batch = inc.backfill_prices(inp.universe, inp.stored_prices, inp.bars, start, end).checkpoint(eager=True)
+    universe, bars = scan_table(spark, landing, "universe"), scan_table(spark, landing, "price_bars")
+    stored = scan_table(spark, store, "stored_prices", missing_ok=True)
+    batch = inc.backfill_prices(universe, stored, bars, start, end).checkpoint(eager=True)
     append_rows(batch, store, "stored_prices")
     return batch
 
 
+def rebuild_prices(spark: SparkSession, landing: str, store: str) -> DataFrame:
+    """Rebuild the stored prices from the store and the landing, one row per ticker and day.
+
+    Removes repeated days, fills missing days and closes and takes later corrections. Rows
+    that a refresh appends meanwhile stay, and running it again changes no ticker or day.
+    """
+    stored = scan_table(spark, store, "stored_prices", missing_ok=True)
+    rows = inc.rebuilt_prices(scan_table(spark, landing, "universe"), stored, scan_table(spark, landing, "price_bars"))
+    replace_table(rows, store, "stored_prices", read=stored)
+    return scan_table(spark, store, "stored_prices")
+
+
 def rebuild_financials(spark: SparkSession, landing: str, store: str) -> DataFrame:
     """Rebuild the financials table from every filing entry, ignoring watermarks.
 
@@ -154,9 +173,10 @@ def rebuild_financials(spark: SparkSession, landing: str, store: str) -> DataFra
     The new table replaces the old one only after it is completely written.
     """
     checkpoint_dir(spark)
-    inp = Inputs.load(spark, landing, store)
-    rows = norm.clean_financials(norm.extract_financials(inp.resolved(), inp.facts))
-    replace_table(rows, store, "stored_financials")
+    stored = scan_table(spark, store, "stored_financials", missing_ok=True)
+    resolved = norm.resolve_cik(scan_table(spark, landing, "universe"), scan_table(spark, landing, "ticker_directory"))
+    rows = norm.clean_financials(norm.extract_financials(resolved, scan_table(spark, landing, "fact_entries")))
+    replace_table(rows, store, "stored_financials", read=stored)
     return scan_table(spark, store, "stored_financials")
 
 

@@ -67,6 +67,15 @@ STORED_FINANCIALS = T.StructType(
     ]
 )
 
+# Latest stored day per ticker, and (with no ticker) the files of stored prices it covers.
+PRICE_WATERMARKS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("last_date", T.DateType()),
+        T.StructField("covered_file", T.StringType()),
+    ]
+)
+
 TICKER_DIRECTORY = T.StructType(
     [
         T.StructField("ordinal", T.LongType()),
@@ -155,6 +164,7 @@ TABLES: dict[str, T.StructType] = {
     "price_bars": PRICE_BARS,
     "stored_prices": STORED_PRICES,
     "stored_financials": STORED_FINANCIALS,
+    "price_watermarks": PRICE_WATERMARKS,
     "ticker_directory": TICKER_DIRECTORY,
     "companies": COMPANIES,
     "universe": UNIVERSE,

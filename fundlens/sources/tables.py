@@ -10,6 +10,7 @@ Every read declares its schema, so no job depends on inference.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,44 @@ def _versions(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where the table's rows are: its newest complete version, or its first location."""
+    """Where rows are appended: the table's newest complete version, or its first location."""
     versions = _versions(spark, root, name)
     return versions[-1][1] if versions else table_path(root, name)
 
 
+def data_files(df: DataFrame) -> set[str]:
+    """Paths of the files that a scan reads."""
+    return {unquote(urlsplit(f).path) for f in df.inputFiles()}
+
+
+def _replaced_path(version: str) -> str:
+    """Where a version lists the files that it replaces."""
+    return f"{version}.replaced"
+
+
+def _late_files(spark: SparkSession, root: str, name: str, versions: list[str]) -> list[str]:
+    """Files in the table's earlier locations that no version replaces.
+
+    Another job appended them while a new version was being written.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    replaced: set[str] = set()
+    for version in versions:
+        listed = jvm.org.apache.hadoop.fs.Path(_replaced_path(version))
+        stream = listed.getFileSystem(conf).open(listed)
+        replaced.update(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines())
+        stream.close()
+    late = []
+    for location in [table_path(root, name), *versions[:-1]]:
+        folder = jvm.org.apache.hadoop.fs.Path(location)
+        fs = folder.getFileSystem(conf)
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            path = status.getPath()
+            if status.isFile() and path.getName()[0] not in "_." and path.toUri().getPath() not in replaced:
+                late.append(path.toString())
+    return late
+
+
 def scan_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
@@ -52,8 +86,11 @@ def scan_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     into an empty store works.
     """
     schema = schemas.TABLES[name]
+    versions = [path for _, path in _versions(spark, root, name)]
     try:
-        return spark.read.schema(schema).parquet(current_path(spark, root, name))
+        if versions:
+            return spark.read.schema(schema).parquet(versions[-1], *_late_files(spark, root, name, versions))
+        return spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
@@ -203,15 +240,25 @@ def append_rows(df: DataFrame, root: str, name: str, cluster_by: str | None = "t
     out.write.mode("append").parquet(current_path(df.sparkSession, root, name))
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> str:
+def replace_table(df: DataFrame, root: str, name: str, read: DataFrame | None = None) -> str:
     """Replace a stored table by a complete new version and return that version's folder.
 
     Versions lie side by side and readers take the newest complete one, so they see
     the old table until the last file of the new one is committed. Nothing is moved or
     removed.
+
+    ``read`` is the scan of the table that ``df`` was computed from (by default the table
+    as it is now). The version replaces exactly its files: rows that another job appends
+    meanwhile, however late it finishes, stay in the table. Only one job may replace a
+    table at a time.
     """
-    folder = _versions_path(root, name)
-    number = 1 + max((n for n, _ in _versions(df.sparkSession, root, name)), default=0)
-    path = f"{folder}/{number:06d}-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    replaced = data_files(scan_table(spark, root, name, missing_ok=True) if read is None else read)
+    number = 1 + max((n for n, _ in _versions(spark, root, name)), default=0)
+    path = f"{_versions_path(root, name)}/{number:06d}-{uuid.uuid4().hex[:12]}"
+    listed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_replaced_path(path))
+    stream = listed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(listed)
+    stream.write("\n".join(sorted(replaced)).encode())
+    stream.close()
     df.select(*[f.name for f in schemas.TABLES[name].fields]).write.parquet(path)
     return path

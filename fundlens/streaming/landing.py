@@ -279,5 +279,5 @@ def publish_streamed_financials(spark: SparkSession, output: str, store: str) ->
     if stored.join(new, key, "left_semi").isEmpty():
         append_rows(new, store, "stored_financials")
     else:
-        replace_table(stored.join(new, key, "left_anti").unionByName(new), store, "stored_financials")
+        replace_table(stored.join(new, key, "left_anti").unionByName(new), store, "stored_financials", read=stored)
     return new

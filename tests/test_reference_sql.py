@@ -17,7 +17,7 @@ NAMES = reference_sql_names()
 
 def _duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in TABLES.keys() - {"price_watermarks"}:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t)}.parquet')")
     return con
 
