@@ -147,6 +147,25 @@ COMPANY_FACTS_JSON = T.StructType(
     ]
 )
 
+# A price response: the bars of one ticker.
+PRICE_BARS_JSON = T.StructType(
+    [
+        T.StructField(
+            "bars",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("date", T.StringType()),
+                        *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")],
+                        T.StructField("volume", T.LongType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
 # The ticker directory document: one object keyed by the entry's ordinal.
 TICKER_DIRECTORY_JSON = T.MapType(
     T.StringType(),

@@ -68,8 +68,9 @@ def fetch_requests(universe: DataFrame, stored_prices: DataFrame, directory: Dat
 
     Price requests cover each ticker's still-needed range (from the day after
     its stored watermark, or ``floor``, to ``as_of``); tickers already up to
-    date get none. Company-facts requests go to tickers the last landed
-    directory resolves; the others are reported by ``missing_sources``. One
+    date get none. Company-facts requests go out once per filer that the last
+    landed directory gives a requested ticker, under the first of its tickers;
+    tickers without one are reported by ``missing_sources``. One
     directory request refreshes the directory for the next run.
     """
     ranges = price_fetch_ranges(universe, stored_prices, as_of, floor).where(F.col("range_start") < F.col("range_end"))
@@ -84,6 +85,8 @@ def fetch_requests(universe: DataFrame, stored_prices: DataFrame, directory: Dat
     facts = (
         resolve_cik(universe, directory)
         .where(F.col("cik_padded").isNotNull())
+        .groupBy("cik_padded")
+        .agg(F.min("ticker").alias("ticker"))
         .select(
             F.lit(FILING_SOURCE).alias("source"),
             F.lit("company_facts").alias("kind"),

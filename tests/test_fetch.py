@@ -143,9 +143,12 @@ def test_registered_schedule_matches_ranges_and_resolved_filers(spark, sf0001):
     ranges = price_fetch_ranges(universe, scan_table(spark, sf0001, "stored_prices"), jobs.AS_OF, schemas.PRICE_FLOOR)
     want_prices = {(r["ticker"], r["range_start"]) for r in ranges.collect() if r["range_start"] < r["range_end"]}
     resolved = resolve_cik(universe, scan_table(spark, sf0001, "ticker_directory"))
-    want_facts = {(r["ticker"], r["cik_padded"]) for r in resolved.collect() if r["cik_padded"] is not None}
+    tickers = {}
+    for r in resolved.where("cik_padded is not null").collect():
+        tickers.setdefault(r["cik_padded"], []).append(r["ticker"])
+    want_facts = sorted((min(own), cik) for cik, own in tickers.items())
     assert {(r["ticker"], r["range_start"]) for r in got if r["kind"] == "bars"} == want_prices
-    assert {(r["ticker"], r["cik_padded"]) for r in got if r["kind"] == "company_facts"} == want_facts
+    assert sorted((r["ticker"], r["cik_padded"]) for r in got if r["kind"] == "company_facts") == want_facts
     assert sum(r["kind"] == "directory" for r in got) == 1
 
 
