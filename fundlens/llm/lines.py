@@ -76,12 +76,13 @@ def band_keys(lines: list[str]) -> np.ndarray:
     np.minimum.at(signature, line * width + place.astype(np.int64), hashes & np.uint64(2**32 - 1))
     signature = signature.reshape(-1, width)
     empty = signature == 2**32 - 1
-    filled, todo, step = signature.copy(), empty, 1
-    while todo.any():
-        source = (mix(np.arange(width, dtype=np.uint64) + np.uint64(step * width)) % np.uint64(width)).astype(np.int64)
-        use = todo & ~empty[:, source]
-        filled[use] = signature[:, source][use] + np.uint64(step << 32)
-        todo, step = todo & ~use, step + 1
+    filled, step = signature.copy(), 1
+    row, to = np.nonzero(empty)
+    while len(row):
+        source = (mix(np.arange(width, dtype=np.uint64) + np.uint64(step * width)) % np.uint64(width)).astype(np.int64)[to]
+        use = ~empty[row, source]
+        filled[row[use], to[use]] = signature[row[use], source[use]] + np.uint64(step << 32)
+        row, to, step = row[~use], to[~use], step + 1
     keys = (filled.reshape(-1, BANDS, ROWS) * odd_numbers(ROWS, 1)).sum(2, dtype=np.uint64)
     return mix(keys + np.arange(BANDS, dtype=np.uint64))
 
