@@ -19,7 +19,7 @@ from fundlens.operators import analytics as an
 from fundlens.operators import audit as au
 from fundlens.operators import events as ev
 from fundlens.operators import incremental as inc
-from fundlens.operators import issuers
+from fundlens.operators import issuers, market
 from fundlens.operators import normalize as norm
 from fundlens.operators import series, valuation
 from fundlens.plans import dashboard
@@ -538,3 +538,31 @@ def foreign_issuer_financials(spark: SparkSession, root: str) -> DataFrame:
 def audit_overlapping_periods(spark: SparkSession, root: str) -> DataFrame:
     """Stored fiscal periods that overlap without being equal."""
     return au.audit_overlapping_periods(_t(spark, root, "stored_financials"))
+
+
+def filer_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested ticker's growth and margin by year, placed among all filers."""
+    return series.filer_percentiles(_resolved(spark, root), _t(spark, root, "fact_entries"))
+
+
+def balance_sheet_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested ticker's balances at its fiscal year ends, and how long its cash lasts."""
+    return series.balance_sheet_strength(_resolved(spark, root), _t(spark, root, "fact_entries"))
+
+
+# The whole market ----------------------------------------------------------
+
+
+def sector_index(spark: SparkSession, root: str) -> DataFrame:
+    """One daily price index per sector over the whole history."""
+    return market.sector_index(_t(spark, root, "stored_prices"), _t(spark, root, "companies"))
+
+
+def event_date_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every trading day by how strongly prices moved around it, with the policy events near it."""
+    return market.event_date_ranking(_t(spark, root, "stored_prices"), _t(spark, root, "policy_events"))
+
+
+def closest_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tickers whose prices move most like each ticker's own."""
+    return market.closest_peers(_t(spark, root, "stored_prices"))

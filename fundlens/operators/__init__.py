@@ -5,6 +5,9 @@
 - ``analytics``: fundamentals and price questions behind the dashboard.
 - ``events``: trading-day numbering and returns around policy events.
 - ``audit``: data-quality checks over the stored and landed tables.
+- ``market``: sector indexes, days ranked by their moves, and nearest peers.
+- ``series``: quarters, unbroken years, balances and standing among filers.
+- ``valuation``: market value per day from figures filed by then.
 - ``issuers``: filers linked through shared tickers.
 """
 

@@ -1,4 +1,4 @@
-"""Financial series beyond the annual 10-K load: quarters, unbroken years, foreign issuers, and years around events.
+"""Financial series beyond the annual 10-K load: quarters, unbroken years, balances, standing among filers, and years around events.
 
 Filers' entries are reduced by grouped minimums before they meet the tickers, so repeated
 entries and large filers shrink on the map side.
@@ -19,6 +19,9 @@ FOREIGN_FORM = "20-F"
 #: Tags of foreign issuers: the mapped ones, and two of the international taxonomy.
 FOREIGN_TAGS = {"us-gaap": schemas.TAG_MAP, "ifrs-full": (("Revenue", schemas.REVENUE, 6), ("ProfitLoss", schemas.NET_INCOME, 7))}
 
+#: Columns of a balance sheet and the tags that report them.
+BALANCES = {"assets": "Assets", "liabilities": "Liabilities", "equity": "StockholdersEquity", "cash": "CashAndCashEquivalentsAtCarryingValue"}
+
 
 def _dates() -> dict[str, Column]:
     """Parsed period dates and the period's length, for :func:`annual_condition`."""
@@ -101,6 +104,62 @@ def foreign_issuer_financials(facts: DataFrame) -> DataFrame:
     return kept.select("cik", "metric", "currency", "period_start", "period_end", F.col("e.val").alias("amount"), F.col("e.fy").alias("fiscal_year_filed"))
 
 
+def _share_below(filers: DataFrame, value: str, out: str) -> DataFrame:
+    """Per year and ``value``, the share of that year's filers below it.
+
+    Percentages have two places, so equal ones merge before the year's window.
+    """
+    counts = filers.where(F.col(value).isNotNull()).groupBy("year", value).agg(F.count("*").alias("_n"))
+    year = Window.partitionBy("year")
+    before = F.sum("_n").over(year.orderBy(value).rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select("year", value, (F.coalesce(before, F.lit(0)) / F.sum("_n").over(year)).alias(out))
+
+
+def filer_percentiles(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each requested ticker's revenue growth and net margin by year, and the share of all filers below it.
+
+    A year's figures are those of its latest fiscal year end with revenue. Growth is
+    measured from the last earlier year that has revenue. Filers compete whether requested
+    or not.
+    """
+    annual = normalize_metrics(mapped_entries(facts)).withColumns(_dates()).where(annual_condition())
+    figure = lambda metric: F.min(F.when(F.col("metric") == metric, F.struct("priority", "seq", "val")))
+    ends = annual.groupBy("cik", "period_end").agg(figure(schemas.REVENUE).alias("r"), figure(schemas.NET_INCOME).alias("n")).where("r is not null")
+    latest = F.max(F.struct("period_end", F.col("r.val").alias("revenue"), F.col("n.val").alias("income"))).alias("e")
+    years = ends.groupBy("cik", F.year("period_end").alias("year")).agg(latest)
+    prior = F.lag("e.revenue").over(Window.partitionBy("cik").orderBy("year"))
+    filers = years.withColumn("_prior", prior).select(
+        "cik",
+        "year",
+        pct(F.col("e.revenue") - F.col("_prior"), F.col("_prior")).alias("growth_pct"),
+        pct(F.col("e.income"), F.col("e.revenue")).alias("margin_pct"),
+    )
+    placed = _for_tickers(filers, resolved)
+    for value, out in (("growth_pct", "growth_below"), ("margin_pct", "margin_below")):
+        placed = placed.join(_share_below(filers, value, out), ["year", value], "left")
+    return placed.select("ticker", "year", "growth_pct", "growth_below", "margin_pct", "margin_below")
+
+
+def balance_sheet_strength(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Balances of each requested ticker at its fiscal year ends, and how many years its cash covers its loss.
+
+    Balances are entries without a start in the year's own annual report; the net income is
+    that of the fiscal year with the same end. Of repeated entries the first position stands.
+    A balance that was not reported is NULL and not derived from the others.
+    """
+    tags = [*BALANCES.values(), schemas.NET_INCOME]
+    entries = mapped_entries(facts, tags).withColumn("instant", F.col("period_start").isNull()).withColumns(_dates())
+    balance = F.col("instant") & (F.col("form") == schemas.ANNUAL_FORM) & (F.year("period_end") == F.col("fy"))
+    first = lambda tag, kind: F.min(F.when((F.col("tag") == tag) & kind, F.struct("seq", "val")))["val"]
+    found = entries.where("period_end is not null").groupBy("cik", "period_end").agg(
+        *[first(tag, balance).alias(name) for name, tag in BALANCES.items()],
+        first(schemas.NET_INCOME, annual_condition()).alias("net_income"),
+    )
+    known = _for_tickers(found.where(F.coalesce(*BALANCES).isNotNull()), resolved)
+    runway = F.when(F.col("net_income") < 0, F.col("cash") / -F.col("net_income"))
+    return known.select("ticker", "period_end", *BALANCES, "net_income", F.try_divide(F.col("liabilities") * 100, F.col("assets")).alias("liabilities_pct"), runway.alias("runway_years"))
+
+
 def policy_event_fundamentals(financials: DataFrame, events: DataFrame) -> DataFrame:
     """Revenue and net margin in the last fiscal year before and the first one after each event.
 

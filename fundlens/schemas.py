@@ -76,6 +76,16 @@ PRICE_WATERMARKS = T.StructType(
     ]
 )
 
+#: Splits applied to the stored prices, and the version of that table they went into.
+APPLIED_SPLITS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("split_date", T.DateType()),
+        T.StructField("ratio", T.DoubleType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
 TICKER_DIRECTORY = T.StructType(
     [
         T.StructField("ordinal", T.LongType()),
@@ -184,6 +194,7 @@ TABLES: dict[str, T.StructType] = {
     "stored_prices": STORED_PRICES,
     "stored_financials": STORED_FINANCIALS,
     "price_watermarks": PRICE_WATERMARKS,
+    "applied_splits": APPLIED_SPLITS,
     "ticker_directory": TICKER_DIRECTORY,
     "companies": COMPANIES,
     "universe": UNIVERSE,

@@ -40,6 +40,17 @@ def _versions(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]
     return sorted((int(p.getName().split("-")[0]), p.toString()) for p in found if fs.exists(path(p, "_SUCCESS")))
 
 
+def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of the versions that :func:`replace_table` finished, oldest first."""
+    return [path for _, path in _versions(spark, root, name)]
+
+
+def new_version(spark: SparkSession, root: str, name: str) -> str:
+    """A folder for a table's next version, for jobs that note it before they write it."""
+    number = 1 + max((n for n, _ in _versions(spark, root, name)), default=0)
+    return f"{_versions_path(root, name)}/{number:06d}-{uuid.uuid4().hex[:12]}"
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str:
     """Where rows are appended: the table's newest complete version, or its first location."""
     versions = _versions(spark, root, name)
@@ -86,7 +97,7 @@ def scan_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     into an empty store works.
     """
     schema = schemas.TABLES[name]
-    versions = [path for _, path in _versions(spark, root, name)]
+    versions = complete_versions(spark, root, name)
     try:
         if versions:
             return spark.read.schema(schema).parquet(versions[-1], *_late_files(spark, root, name, versions))
@@ -240,9 +251,11 @@ def append_rows(df: DataFrame, root: str, name: str, cluster_by: str | None = "t
     out.write.mode("append").parquet(current_path(df.sparkSession, root, name))
 
 
-def replace_table(df: DataFrame, root: str, name: str, read: DataFrame | None = None) -> str:
+def replace_table(df: DataFrame, root: str, name: str, read: DataFrame | None = None, version: str | None = None) -> str:
     """Replace a stored table by a complete new version and return that version's folder.
 
+    ``version`` is that folder if :func:`new_version` gave it out before.
+
     Versions lie side by side and readers take the newest complete one, so they see
     the old table until the last file of the new one is committed. Nothing is moved or
     removed.
@@ -254,8 +267,7 @@ def replace_table(df: DataFrame, root: str, name: str, read: DataFrame | None =
     """
     spark = df.sparkSession
     replaced = data_files(scan_table(spark, root, name, missing_ok=True) if read is None else read)
-    number = 1 + max((n for n, _ in _versions(spark, root, name)), default=0)
-    path = f"{_versions_path(root, name)}/{number:06d}-{uuid.uuid4().hex[:12]}"
+    path = version or new_version(spark, root, name)
     listed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_replaced_path(path))
     stream = listed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(listed)
     stream.write("\n".join(sorted(replaced)).encode())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import duckdb
@@ -17,7 +18,7 @@ NAMES = reference_sql_names()
 
 def _duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES.keys() - {"price_watermarks"}:
+    for t in TABLES.keys() - {"price_watermarks", "applied_splits"}:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t)}.parquet')")
     return con
 
@@ -40,10 +41,19 @@ def test_every_sql_names_a_job():
 def test_job_matches_reference_sql(spark, root, con, name):
     expected = con.sql(reference_sql(name)).fetchall()
     got = getattr(jobs, name)(spark, root).collect()
+    if _equal(got, expected):
+        return
     assert bag(got, 1) == bag(expected, 1)
     assert bag(got) == bag(expected) or _close(got, expected)
 
 
+def _equal(got, expected) -> bool:
+    """Equal to nine digits in the order of the other columns; rounding would part values beside a half."""
+    order = lambda rows: sorted(rows, key=lambda r: [repr(v) for v in r if not isinstance(v, float)])
+    same = lambda a, b: math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+    return len(got) == len(expected) and all(all(map(same, g, e)) for g, e in zip(order(got), order(expected), strict=True))
+
+
 def _close(got, expected) -> bool:
     """Equal up to one cent on rounded percentages (two engines round ties differently)."""
     def key(r):
