@@ -91,6 +91,22 @@ def fewest_edits(item: dict[int, int], size: int, words: list[int]) -> int:
     return best
 
 
+def matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``wanted`` and in the sorted ``keys`` of all equal pairs."""
+    low = np.searchsorted(keys, wanted)
+    found = np.searchsorted(keys, wanted, "right") - low
+    each = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
+    return np.repeat(np.arange(len(wanted)), found), np.repeat(low, found) + each
+
+
+def run_keys(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A key for the ``size`` words from each of the positions ``at``."""
+    keys = np.full(len(at), size, np.uint64)
+    for k in range(size):
+        keys = mix(keys + ids[at + k])
+    return keys
+
+
 @dataclass(frozen=True)
 class _SizeClass:
     """Items of similar length, and the keys of their walks in order."""
@@ -105,10 +121,10 @@ class _SizeClass:
 class Index:
     """Benchmark items prepared for :meth:`find`."""
 
-    def __init__(self, items: list[tuple[object, str]], least: int, similarity: float):
-        """``items`` holds ids and texts; those with fewer than ``least`` words are left out."""
+    def __init__(self, items: list[tuple[object, str]], least: int, similarity: float, short: bool = True):
+        """``items`` holds ids and texts; with ``short``, those under ``least`` words are looked for unchanged."""
         words = WordBatch(pa.array([t for _, t in items], pa.string()), PlainWords())
-        used = np.flatnonzero(words.sizes >= least)
+        used = np.flatnonzero(words.sizes >= (1 if short else least))
         used = used[np.argsort(words.sizes[used], kind="stable")]
         self.names = [items[k][0] for k in used]
         self.words = [words.ids[words.starts[k] : words.starts[k] + words.sizes[k]].tolist() for k in used]
@@ -116,8 +132,14 @@ class Index:
         self.edits = np.floor((1 - similarity) * self.sizes + 1e-9).astype(np.int64)
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self._pairs(words.ids)] = True
+        self.short = []
+        first = int(np.searchsorted(self.sizes, least))
+        for size in np.unique(self.sizes[:first]).tolist():
+            own = np.flatnonzero(self.sizes == size)
+            keys = run_keys(words.ids, words.starts[used[own]], size)
+            order = np.argsort(keys, kind="stable")
+            self.short.append((size, keys[order], own[order]))
         self.classes = []
-        first = 0
         while first < len(used):
             end = int(np.searchsorted(self.sizes, GROWTH * self.sizes[first], "right"))
             self.classes.append(self._size_class(words, used, first, end))
@@ -143,8 +165,9 @@ class Index:
         """Texts' positions in the batch, items and fewest edits, one entry for each item in a text."""
         words = WordBatch(texts, known)
         total = len(words.ids)
+        unchanged = self._unchanged(words)
         if not total or not self.classes:
-            return (np.empty(0, np.int64),) * 3
+            return unchanged
         longest = max(max(c.window, c.steps) for c in self.classes)
         ids = np.r_[words.ids, np.zeros(longest + 1, np.uint64)]
         hits = np.r_[0, np.cumsum(self.table[self._pairs(ids)])]
@@ -153,14 +176,23 @@ class Index:
             likely = np.flatnonzero(hits[c.window : c.window + total] - hits[:total] >= c.pairs)
             for i in range(0, len(likely), 20_000):
                 keys, _ = walk_keys(ids, part := likely[i : i + 20_000], c.steps)
-                low = np.searchsorted(c.keys, keys.ravel())
-                found = np.searchsorted(c.keys, keys.ravel(), "right") - low
-                each = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
-                pairs = np.stack([np.repeat(np.repeat(part, WALKS), found), c.items[np.repeat(low, found) + each]])
-                near = np.unique(pairs, axis=1)
+                walk, key = matches(c.keys, keys.ravel())
+                near = np.unique(np.stack([part[walk // WALKS], c.items[key]]), axis=1)
                 at.append(near[0])
                 items.append(near[1])
-        return self._verified(words, np.concatenate(at), np.concatenate(items))
+        edited = self._verified(words, np.concatenate(at), np.concatenate(items))
+        return tuple(np.concatenate(both) for both in zip(unchanged, edited, strict=True))
+
+    def _unchanged(self, words: WordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Short items, which a text must hold word for word."""
+        found = [np.empty((2, 0), np.int64)]
+        for size, keys, items in self.short:
+            place = np.arange(len(words.ids))
+            at = place[place + size <= (words.starts + words.sizes)[words.owner]]
+            window, key = matches(keys, run_keys(words.ids, at, size))
+            found.append(np.unique(np.stack([words.owner[at[window]], items[key]]), axis=1))
+        texts, items = np.concatenate(found, axis=1)
+        return texts, items, np.zeros(len(texts), np.int64)
 
     def _verified(self, words: WordBatch, at: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Candidates within the edits allowed; neighbouring windows are verified together."""
@@ -188,14 +220,14 @@ class Index:
         return found[:, 0], found[:, 1], found[:, 2]
 
 
-def indexes(benchmark: DataFrame, least: int, similarity: float, block_words: int) -> Iterator[Index]:
+def indexes(benchmark: DataFrame, least: int, similarity: float, block_words: int, short: bool = True) -> Iterator[Index]:
     """Indexes that together hold ``benchmark`` (``item_id``, ``text``), each of about ``block_words`` words."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = math.ceil(total / block_words)
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_id", "text")
-        yield Index([(r["item_id"], r["text"]) for r in block.collect()], least, similarity)
+        yield Index([(r["item_id"], r["text"]) for r in block.collect()], least, similarity, short)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, similarity: float = 0.8, block_words: int = 500_000) -> DataFrame:
@@ -203,8 +235,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, simil
 
     A document contains an item of n words if some part of it is at most
     ``(1 - similarity) * n`` word edits away. Case and punctuation around words do not
-    count. Items with fewer than ``least`` words are too common to tell anything and are
-    left out, null ones too.
+    count. Items with fewer than ``least`` words must stand in it unchanged. Null and empty
+    items are left out.
 
     A null or empty text contains nothing. Repeated rows are reported repeatedly, rows
     without ``doc_id`` too. Other columns are ignored; an empty table gives no rows.
@@ -234,10 +266,11 @@ def _report(index: Index, item_type: pa.DataType) -> Callable[[Iterator[pa.Recor
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, similarity: float = 0.8, block_words: int = 500_000) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns.
 
-    Items and their copies are as in :func:`benchmark_leaks`.
+    Items and their copies are as in :func:`benchmark_leaks`, but those with fewer than
+    ``least`` words don't count: a phrase of a few words stands in many clean documents.
     """
     column = docs.columns.index("text")
-    for index in indexes(benchmark, least, similarity, block_words):
+    for index in indexes(benchmark, least, similarity, block_words, short=False):
 
         def run(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
             known = PlainWords()

@@ -12,6 +12,8 @@ one. An unchanged notice is therefore always met.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,21 @@ def notice_bands(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
     return windows.select("key", "license", F.array_distinct("shingles").alias("notice")).where("key is not null").distinct()
 
 
+def _plain(notice: str) -> str:
+    """A notice's words without case and punctuation, parted by single blanks."""
+    return " ".join(re.findall(r"[^\W_]+", notice.lower()))
+
+
+def _short_notices(docs: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """Where texts hold notices that are too short for a shingle, word for word."""
+    text = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    before = lambda notice: F.substring_index("plain", f" {notice} ", 1)
+    place = lambda notice: F.when(F.contains("plain", F.lit(f" {notice} ")), F.size(F.split(before(notice), " ")) - 1)
+    each = F.array(*[F.struct(F.lit(name).alias("license"), place(notice).alias("at")) for name, notice in notices])
+    found = docs.select("doc_id", text.alias("plain")).select("doc_id", F.inline(each)).where("at is not null")
+    return found.select("doc_id", "at", F.struct(F.lit(1.0).alias("share"), "license").alias("fit"))
+
+
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = 0.8) -> DataFrame:
     """``doc_id``, ``license``, ``share`` and ``word`` for every license that a document announces.
 
@@ -97,10 +114,13 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     the one with the largest share counts. Case and punctuation do not.
 
     A null or empty text has no license. Rows that repeat a ``doc_id`` are one document;
-    so are all rows without one. Notices of fewer than five words are never found. Other
-    columns are ignored; an empty table gives no rows.
+    so are all rows without one. Notices of fewer than five words must stand in the text
+    unchanged; those without a word are left out. Other columns are ignored; an empty table
+    gives no rows.
     """
-    bands = F.broadcast(notice_bands(docs.sparkSession, notices or NOTICES))  # as small as the list of notices
+    known = [(name, plain) for name, text in notices or NOTICES if (plain := _plain(text))]
+    short = [(name, text) for name, text in known if len(text.split()) < SHINGLE]
+    bands = F.broadcast(notice_bands(docs.sparkSession, known))  # as small as the list of notices
     near = _windows(_with_shingles(docs.select("doc_id", "text")), STEP).join(bands, "key")
     length = F.size("notice")
     around = F.slice("shingles", F.greatest(F.col("at") - length, F.lit(0)) + 1, 2 * length + WINDOW)
@@ -109,4 +129,6 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     # for all windows at once, and every window would carry a copy of its text.
     placed = near.select("doc_id", "at", F.struct(share.alias("share"), "license").alias("fit")).groupBy("doc_id", "at").agg(F.max("fit").alias("fit"))
     found = placed.where(F.col("fit.share") >= containment)
+    if short:
+        found = found.unionByName(_short_notices(docs, short))
     return found.groupBy("doc_id", "fit.license").agg(F.max("fit.share").alias("share"), F.min("at").cast("long").alias("word"))

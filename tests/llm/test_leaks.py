@@ -75,10 +75,20 @@ def test_odd_rows_and_blocks(spark, case):
     )
     for block_words in (500_000, 300):
         found = leaks.benchmark_leaks(docs, benchmark, block_words=block_words).collect()
-        assert sorted((r["doc_id"] or 0, r["item_id"], r["edits"]) for r in found) == [(d, 0, 0) for d in (0, 3, 4, 4, 5)]
+        assert sorted((r["doc_id"] or 0, r["item_id"], r["edits"]) for r in found) == [(d, 0, 0) for d in (0, 3, 4, 4, 5)] + [(6, 71, 0)]
         kept = leaks.drop_leaks(docs, benchmark, block_words=block_words)
         assert kept.schema == docs.schema
         assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 6]
     assert leaks.benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert leaks.drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_short_items_must_stand_unchanged(spark):
+    """The items 1 and 2 are equal; no item may reach from one text into the next."""
+    benchmark = spark.createDataFrame([(1, "Drei kurze Wörter"), (2, "drei kurze wörter."), (3, "kurze"), (4, "a b c d"), (5, " ")], "item_id long, text string")
+    rows = [(1, "so: drei, kurze WÖRTER und drei kurze Wörter"), (2, "drei kurze andere Wörter"), (3, "x drei"), (4, "kurze wörter"), (5, "a b c"), (6, "d"), (7, "a b c d"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted(tuple(r) for r in leaks.benchmark_leaks(docs, benchmark).collect())
+    assert found == [(1, 1, 0, 3), (1, 2, 0, 3), (1, 3, 0, 1), (2, 3, 0, 1), (4, 3, 0, 1), (7, 4, 0, 4)]
+    assert leaks.drop_leaks(docs, benchmark).count() == len(rows)

@@ -46,3 +46,12 @@ def test_changed_notice_must_share_most_shingles(spark):
     docs = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(two)), (3, " ".join(words[4:]))], "doc_id long, text string")
     found = {r["doc_id"]: r["share"] for r in licenses.find_licenses(docs, notice).collect()}
     assert found == {1: 35 / 40, 3: 36 / 40}
+
+
+def test_notices_under_five_words(spark):
+    """Made-up notices; the one of five words ends with a full stop that texts need not have."""
+    notices = [("made up", "Freely usable."), ("other", "Use it as you like."), ("empty", "...")]
+    rows = [(1, "freely USABLE"), (2, "a text, freely usable, and freely usable again"), (3, "freely usables"), (4, "so use it as you like today"), (5, None), (6, "")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r["doc_id"], r["license"], r["share"]) for r in found} == {(1, "made up", 1.0), (2, "made up", 1.0), (4, "other", 1.0)}
+    assert {r["doc_id"]: r["word"] for r in found if r["license"] == "made up"} == {1: 0, 2: 2}
