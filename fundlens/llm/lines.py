@@ -26,6 +26,9 @@ ROWS = 5
 BANDS = 12
 #: Lines compared with each other at once; larger groups are compared tile by tile.
 TILE = 2048
+#: Bytes of text whose lines are held at once, and characters whose shingles are.
+SLICE = 2_000_000
+CHARACTERS = 250_000
 
 
 class Lines:
@@ -89,10 +92,10 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 def _candidates(given: DataFrame) -> DataFrame:
     """Links ``a, b`` between identities of lines that share a band."""
-    n = blocks.bucket_count(given, "text", 24_000_000)
+    n = blocks.bucket_count(given, "text", 8_000_000)
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks.slices(batches):
+        for batch in blocks.slices(batches, most=SLICE):
             lines = Lines(batch.column(1).to_pylist())
             ids, at = np.unique(lines.ids, return_index=True)
             long = np.fromiter((len(lines.lines[k]) >= SHINGLE for k in at.tolist()), bool, len(at))
@@ -102,7 +105,7 @@ def _candidates(given: DataFrame) -> DataFrame:
             for k in at.tolist():
                 part.append(lines.lines[k])
                 size += len(part[-1])
-                if size > 1_000_000:
+                if size > CHARACTERS:
                     keys.append(band_keys(part))
                     part, size = [], 0
             if part:
@@ -186,7 +189,7 @@ def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, similar
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks.slices(batches):
+        for batch in blocks.slices(batches, most=SLICE):
             found = Lines(batch.column(1).to_pylist())
             asked = [{w["id"]: w["component"] for w in row} for row in batch.column(2).to_pylist()]
             rows = {}
@@ -200,7 +203,7 @@ def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, similar
     texts = settled(given.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(fetch, "component long, id long, text string"))
     tiles = settled(candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n")))
     compared = tiles.agg(F.sum(F.col("tiles") * F.col("n"))).first()[0] or 0
-    buckets = max(int(given.sparkSession.conf.get("spark.sql.shuffle.partitions")), compared // 20_000 + 1)
+    buckets = max(int(given.sparkSession.conf.get("spark.sql.shuffle.partitions")), compared // 5_000 + 1)
     part = F.pmod(F.xxhash64("id"), "tiles").cast("int").alias("part")
     placed = texts.join(tiles, "component").select("component", "id", "text", "tiles", part)
 
@@ -226,7 +229,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     given = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks.slices(batches):
+        for batch in blocks.slices(batches, most=SLICE):
             found = Lines(batch.column(1).to_pylist())
             columns = [pa.array(found.ids.view(np.int64)), pa.array(batch.column(0).to_numpy()[found.owner]), pa.array(found.place)]
             yield pa.record_batch(columns, names=["id", "doc_id", "line"])
