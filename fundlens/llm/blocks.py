@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 6_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in smaller ones of about ``most`` bytes of text, so that their words fit in memory."""
+    """The rows of ``batches`` in smaller ones of about ``most`` bytes of text, so that their words fit in memory.
+
+    Spark uses a Python worker for task after task, so memory that earlier ones freed is
+    given back to the system first.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)
         part = np.cumsum(sizes) // most

@@ -32,6 +32,8 @@ WALKS = 24
 SAMPLED = 3
 #: Items up to this much longer than the shortest of their size class share its windows.
 GROWTH = 1.4
+#: Bytes of text whose words are held at once.
+SLICE = 2_000_000
 _TABLE_BITS = 22
 
 
@@ -253,7 +255,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, simil
 def _report(index: Index, item_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PlainWords()
-        for batch in blocks.slices(batches):
+        for batch in blocks.slices(batches, most=SLICE):
             texts, items, edits = index.find(batch.column(1), known)
             names = pa.array([index.names[k] for k in items.tolist()], item_type)
             columns = [batch.column(0).take(pa.array(texts)), names, pa.array(edits), pa.array(index.sizes[items])]
@@ -274,7 +276,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, similarity
 
         def run(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
             known = PlainWords()
-            for batch in blocks.slices(batches):
+            for batch in blocks.slices(batches, most=SLICE):
                 clean = np.ones(batch.num_rows, bool)
                 clean[index.find(batch.column(column), known)[0]] = False
                 yield batch.filter(pa.array(clean))
