@@ -15,10 +15,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python workers in batches of about 4 MB.
+
+    By default a batch may have 10,000 texts, which an executor and its worker then both hold.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 6_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in smaller ones of about ``most`` bytes of text, so that their words fit in memory.
 

@@ -243,6 +243,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, simil
     A null or empty text contains nothing. Repeated rows are reported repeatedly, rows
     without ``doc_id`` too. Other columns are ignored; an empty table gives no rows.
     """
+    blocks.small_batches(docs.sparkSession)
     id_type, id_of_item = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {id_of_item}, edits long, item_words long"
     given = docs.select("doc_id", "text")
@@ -271,6 +272,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, similarity
     Items and their copies are as in :func:`benchmark_leaks`, but those with fewer than
     ``least`` words don't count: a phrase of a few words stands in many clean documents.
     """
+    blocks.small_batches(docs.sparkSession)
     column = docs.columns.index("text")
     for index in indexes(benchmark, least, similarity, block_words, short=False):
 

@@ -226,6 +226,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Of each group of lines the one with the smallest ``doc_id``, then line number stays.
     """
     checkpoint_dir(docs.sparkSession)
+    blocks.small_batches(docs.sparkSession)
     given = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

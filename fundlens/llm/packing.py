@@ -160,6 +160,7 @@ def pack(
     table gives no rows.
     """
     spark = docs.sparkSession
+    blocks.small_batches(spark)
     folder = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     tokenize(docs, tokenizer, end).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)

@@ -128,6 +128,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     columns are ignored; an empty table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
+    blocks.small_batches(docs.sparkSession)
     own = fingerprints(docs, shingle).checkpoint()
     first = own.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     groups = connected(near_links(first.select("bits"), radius))

@@ -241,6 +241,8 @@ def score(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
     without ``doc_id`` is scored too. Other columns are ignored; an empty table gives no rows.
     """
 
+    blocks.small_batches(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _scorer(model)
         for batch in blocks.slices(batches, most=1_000_000):
@@ -257,6 +259,7 @@ def drop_toxic(docs: DataFrame, model: Model, limit: float = 0.3) -> DataFrame:
     """
     if not model.slope:
         return docs
+    blocks.small_batches(docs.sparkSession)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
