@@ -143,6 +143,13 @@ def filter_annual_facts(
     )
 
 
+def mapped_condition(
+    tags: Sequence[str] = schemas.MAPPED_TAGS, taxonomy: str = schemas.TAXONOMY, unit: str = schemas.UNIT
+) -> F.Column:
+    """Whether a raw entry is of a mapped tag in one taxonomy and unit."""
+    return (F.col("taxonomy") == taxonomy) & (F.col("unit") == unit) & F.col("tag").isin(list(tags))
+
+
 def mapped_entries(
     facts: DataFrame,
     tags: Sequence[str] = schemas.MAPPED_TAGS,
@@ -154,9 +161,7 @@ def mapped_entries(
     The three predicates are plain column comparisons on the raw table, so they
     reach the Parquet scan as pushed filters.
     """
-    return facts.where(
-        (F.col("taxonomy") == taxonomy) & (F.col("unit") == unit) & F.col("tag").isin(list(tags))
-    )
+    return facts.where(mapped_condition(tags, taxonomy, unit))
 
 
 def extract_financials(

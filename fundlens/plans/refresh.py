@@ -24,7 +24,7 @@ from fundlens.operators import incremental as inc
 from fundlens.operators import normalize as norm
 from fundlens.plans.watermarks import price_watermark_index
 from fundlens.session import checkpoint_dir
-from fundlens.sources.tables import append_rows, company_facts_quarantine, replace_table, scan_table, table_path
+from fundlens.sources.tables import append_rows, company_facts_quarantine, quarantine_reason, replace_table, scan_table, table_path
 
 
 @dataclass
@@ -61,11 +61,18 @@ def price_batch(inp: Inputs, as_of: DateLike) -> DataFrame:
     return inc.new_prices(inp.universe, inp.price_days, inp.bars, as_of).checkpoint(eager=True)
 
 
-def fact_batch(inp: Inputs) -> DataFrame:
-    """Annual entries after each ticker's watermark, before deduplication, checkpointed."""
-    return inc.refresh_financial_entries(inp.universe, inp.resolved(), inp.facts, inp.stored_financials).checkpoint(
-        eager=True
-    )
+def relevant_facts(facts: DataFrame) -> DataFrame:
+    """Entries of mapped tags and those that cannot be loaded, checkpointed.
+
+    All that a load, its missing sources and its quarantine need, so that they share one
+    pass over the filing entries.
+    """
+    return facts.where(norm.mapped_condition() | quarantine_reason().isNotNull()).checkpoint(eager=True)
+
+
+def fact_batch(inp: Inputs, facts: DataFrame) -> DataFrame:
+    """Annual entries in ``facts`` after each ticker's watermark, before deduplication, checkpointed."""
+    return inc.refresh_financial_entries(inp.universe, inp.resolved(), facts, inp.stored_financials).checkpoint(eager=True)
 
 
 def refresh_prices(spark: SparkSession, landing: str, store: str, as_of: DateLike = inc.DEFAULT_AS_OF) -> DataFrame:
@@ -90,11 +97,12 @@ def refresh_financials(spark: SparkSession, landing: str, store: str, as_of: Dat
     """
     checkpoint_dir(spark)
     inp = Inputs.load(spark, landing, store)
-    rows = norm.clean_financials(fact_batch(inp)).checkpoint(eager=True)
+    relevant = relevant_facts(inp.facts)
+    rows = norm.clean_financials(fact_batch(inp, relevant)).checkpoint(eager=True)
     append_rows(rows, store, "stored_financials")
     run_id = uuid.uuid4().hex[:12]
-    _write_report(norm.missing_sources(inp.resolved(), inp.facts), store, "missing_sources", as_of, run_id)
-    _write_report(company_facts_quarantine(spark, landing), store, "quarantined_facts", as_of, run_id)
+    _write_report(norm.missing_sources(inp.resolved(), relevant), store, "missing_sources", as_of, run_id)
+    _write_report(company_facts_quarantine(relevant), store, "quarantined_facts", as_of, run_id)
     return rows
 
 
@@ -122,13 +130,14 @@ def daily_refresh(spark: SparkSession, landing: str, store: str, as_of: DateLike
     inp = Inputs.load(spark, landing, store)
     run_id = uuid.uuid4().hex[:12]
     prices = price_batch(inp, as_of)
-    entries = fact_batch(inp)
+    relevant = relevant_facts(inp.facts)
+    entries = fact_batch(inp, relevant)
     financials = norm.clean_financials(entries)
     resolved = inp.resolved()
     status = inc.load_status(inp.universe, resolved, inp.facts, inp.price_days, inp.stored_financials, prices, entries)
     status = _write_report(status, store, "load_status", as_of, run_id)
-    missing = _write_report(norm.missing_sources(resolved, inp.facts), store, "missing_sources", as_of, run_id)
-    _write_report(company_facts_quarantine(spark, landing), store, "quarantined_facts", as_of, run_id)
+    missing = _write_report(norm.missing_sources(resolved, relevant), store, "missing_sources", as_of, run_id)
+    _write_report(company_facts_quarantine(relevant), store, "quarantined_facts", as_of, run_id)
     append_rows(prices, store, "stored_prices")
     append_rows(financials, store, "stored_financials")
     price_watermark_index(spark, store)

@@ -65,7 +65,7 @@ def refresh_from_sources(spark: SparkSession, landing: str, store: str, respond:
     bars, facts = (scan_table(spark, run, name) for name in ("price_bars", "fact_entries"))
     inputs = Inputs(universe, directory, facts, bars, days, scan_table(spark, store, "stored_financials", missing_ok=True))
     prices = price_batch(inputs, as_of)
-    financials = norm.clean_financials(fact_batch(inputs)).checkpoint()
+    financials = norm.clean_financials(fact_batch(inputs, facts)).checkpoint()
     append_rows(prices, store, "stored_prices")
     append_rows(financials, store, "stored_financials")
     price_watermark_index(spark, store)

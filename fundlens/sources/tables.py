@@ -154,19 +154,10 @@ def read_ticker_directory(spark: SparkSession, root: str) -> DataFrame:
 _FACT_COLUMNS = ["cik", "taxonomy", "tag", "unit", "seq", "period_start", "period_end", "val", "fy", "fp", "form", "filed", "accn"]
 
 
-def _parsed_facts(spark: SparkSession, root: str) -> DataFrame:
-    raw = scan_table(spark, root, "fact_entries")
-    return raw.select(
-        *[F.col(c).alias(f"raw_{c}") if c in ("period_start", "period_end", "filed") else F.col(c) for c in _FACT_COLUMNS],
-        parse_date("period_start").alias("period_start"),
-        parse_date("period_end").alias("period_end"),
-        parse_date("filed").alias("filed"),
-        "frame",
-    )
-
-
-def _readable(df: DataFrame) -> F.Column:
-    return F.col("period_end").isNotNull() & (F.col("raw_period_start").isNull() | F.col("period_start").isNotNull())
+def _readable() -> F.Column:
+    """Whether the period dates of a delivered filing entry parse."""
+    start = F.col("period_start").isNull() | parse_date("period_start").isNotNull()
+    return parse_date("period_end").isNotNull() & start
 
 
 def read_company_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -174,34 +165,22 @@ def read_company_facts(spark: SparkSession, root: str) -> DataFrame:
 
     Those entries are available from :func:`company_facts_quarantine`.
     """
-    parsed = _parsed_facts(spark, root)
-    return parsed.where(_readable(parsed)).select(*_FACT_COLUMNS)
+    dates = ("period_start", "period_end", "filed")
+    facts = scan_table(spark, root, "fact_entries").where(_readable())
+    return facts.select(*[parse_date(c).alias(c) if c in dates else F.col(c) for c in _FACT_COLUMNS])
 
 
-def company_facts_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Entries that cannot be loaded, as they were delivered, and the ``reason``.
+def quarantine_reason() -> F.Column:
+    """Why a delivered filing entry cannot be loaded; NULL if it can.
 
     Either a period date does not parse, or the value is no number of whole dollars.
     """
-    parsed = _parsed_facts(spark, root)
-    reason = F.when(~_readable(parsed), "date").when(~whole_dollars(F.col("val")), "value")
-    return parsed.withColumn("reason", reason).where("reason is not null").select(
-        "cik",
-        "taxonomy",
-        "tag",
-        "unit",
-        "seq",
-        F.col("raw_period_start").alias("period_start"),
-        F.col("raw_period_end").alias("period_end"),
-        F.col("raw_filed").alias("filed"),
-        "val",
-        "fy",
-        "fp",
-        "form",
-        "accn",
-        "frame",
-        "reason",
-    )
+    return F.when(~_readable(), "date").when(~whole_dollars(F.col("val")), "value")
+
+
+def company_facts_quarantine(facts: DataFrame) -> DataFrame:
+    """Entries of ``fact_entries`` that cannot be loaded, as they were delivered, and the ``reason``."""
+    return facts.withColumn("reason", quarantine_reason()).where("reason is not null").select(*_FACT_COLUMNS, "frame", "reason")
 
 
 def read_company_facts_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -158,33 +158,40 @@ def stream_price_landing(
     """Append one stored bar per ticker and trading day as landings arrive.
 
     A bar counts once its day is over (dated before the day it was fetched).
-    The first landing of a day wins; later landings of a stored day change
-    nothing. Each micro-batch anti-joins against the store as it is at that
-    moment, so a replayed batch appends nothing twice.
+    Days stored before the stream stay as they are. Of all landings of another day the
+    one fetched first wins, also if its file arrives after others: when each day that the
+    stream stored was fetched is kept beside the checkpoint, and an earlier bar replaces the
+    stored row in a new version of the table. A replayed batch appends nothing twice.
     """
     bars = _landing_stream(spark, landing, "price_bars", max_files, checkpoint)
+    taken_path = f"{checkpoint.rstrip('/')}/_taken_days"
+    key = ["ticker", "trade_date"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         rows = landed_to_rows(batch).where(F.col("trade_date") < F.to_date("fetched_at"))
-        first = rows.groupBy("ticker", "trade_date").agg(
-            F.min(F.struct("fetched_at", "open", "high", "low", "close", "volume")).alias("_b")
-        )
-        first = first.select("ticker", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in PRICE_COLUMNS[2:]])
-        first = first.checkpoint(eager=True)
+        first = rows.groupBy(*key).agg(F.min(F.struct("fetched_at", *PRICE_COLUMNS[2:])).alias("_b"))
+        first = first.select(*key, "_b.*").checkpoint(eager=True)
         span = first.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
         if span["lo"] is None:
             return
-        # Only stored rows inside the batch's date span can collide; the range
-        # reaches the Parquet scan, and the semi-join keeps the anti-join's
-        # right side as small as the batch.
-        stored = (
-            scan_table(batch.sparkSession, store, "stored_prices", missing_ok=True)
-            .where(F.col("trade_date").between(span["lo"], span["hi"]))
-            .select("ticker", "trade_date")
-            .join(first.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_semi")
-        )
-        new = first.join(stored, ["ticker", "trade_date"], "left_anti")
+        # Only rows inside the batch's date span can collide; the range reaches the
+        # Parquet scan, and the semi-join keeps the anti-join's right side as small as
+        # the batch.
+        within = F.col("trade_date").between(span["lo"], span["hi"])
+        stored = scan_table(session, store, "stored_prices", missing_ok=True).where(within).select(*key)
+        new = first.join(stored.join(first.select(*key), key, "left_semi"), key, "left_anti").checkpoint(eager=True)
+        better = first.limit(0)
+        taken = read_batches(session, taken_path)
+        if taken is not None:
+            before = taken.where(within & (F.col("batch_id") < batch_id)).groupBy(*key).agg(F.min("fetched_at").alias("_before"))
+            better = first.join(before, key).where("fetched_at < _before").drop("_before").checkpoint(eager=True)
+        if batch_id not in {n for n, _ in committed_batches(session, taken_path)}:
+            write_batch(new.unionByName(better).select(*key, "fetched_at"), taken_path, batch_id)
         append_rows(new, store, "stored_prices")
+        if not better.isEmpty():
+            table = scan_table(session, store, "stored_prices")
+            replace_table(table.join(better, key, "left_anti").unionByName(better.drop("fetched_at")), store, "stored_prices", read=table)
 
     writer = bars.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

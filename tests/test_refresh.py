@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from fundlens.plans import refresh as plans
 from fundlens.sources.tables import replace_table, scan_table, table_path
 from tests.helpers import bag, d, fact, table
@@ -92,6 +94,30 @@ def test_daily_refresh_into_empty_store(spark, scratch):
     assert [tuple(r) for r in plans.refresh_counts(again).collect()] == [(0, 0)]
 
 
+def test_refresh_reads_filing_entries_twice(spark, scratch, monkeypatch):
+    """Once for the load, missing sources and quarantine together, once for filers with any data."""
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    _landing(spark, landing)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    load = plans.Inputs.load
+
+    def watched(*args):
+        inputs = load(*args)
+        inputs.facts = inputs.facts.withColumn("cik", (counted.asNondeterministic()(F.col("cik").cast("double"))).cast("long"))
+        return inputs
+
+    monkeypatch.setattr(plans.Inputs, "load", watched)
+    run = plans.daily_refresh(spark, landing, store, as_of="2022-08-18")
+    assert run.financials.count() == 3
+    assert 3 <= reads.value <= 6  # three entries
+
+
 def test_rebuild_replaces_table(spark, scratch):
     landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
     _landing(spark, landing)

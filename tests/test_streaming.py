@@ -52,6 +52,22 @@ def test_price_landing_survives_restart(spark, scratch):
     )
 
 
+def test_first_fetched_bar_wins_in_any_order_of_arrival(spark, scratch):
+    landing, store, ck = (os.path.join(scratch, x) for x in ("landing", "store", "ck"))
+    table(spark, "stored_prices", [("AAA", d("2022-08-09"), 1.0, 1.0, 1.0, 9.9, 1)]).write.parquet(table_path(store, "stored_prices"))
+    arrivals = [
+        [_bar("2022-08-10", 10.2, "2022-08-13 01:00"), _bar("2022-08-11", 11.0, "2022-08-12 01:00")],
+        [_bar("2022-08-10", 10.1, "2022-08-12 01:00"), _bar("2022-08-11", 11.3, "2022-08-13 01:00"), _bar("2022-08-12", 12.0, "2022-08-13 01:00")],
+        [_bar("2022-08-10", 10.0, "2022-08-11 01:00"), _bar("2022-08-09", 9.0, "2022-08-10 01:00")],
+        [_bar("2022-08-10", 10.3, "2022-08-12 02:00")],
+    ]
+    for batch in arrivals:
+        _deliver(spark, landing, batch)
+        streams.stream_price_landing(spark, landing, store, ck).awaitTermination()
+    got = bag(scan_table(spark, store, "stored_prices").select("trade_date", "close").collect())
+    assert got == bag([(d("2022-08-09"), 9.9), (d("2022-08-10"), 10.0), (d("2022-08-11"), 11.0), (d("2022-08-12"), 12.0)])
+
+
 def test_latest_close_state(spark, scratch):
     landing = os.path.join(scratch, "landing")
     ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
