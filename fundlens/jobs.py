@@ -304,7 +304,7 @@ def dashboard_render(
     end: DateLike | None = None,
     as_of: DateLike = AS_OF,
 ) -> DataFrame:
-    """Every dashboard panel for one selection, stacked as (panel, row JSON)."""
+    """Every dashboard panel for one selection, stacked as (panel, row JSON, row order)."""
     panels = dashboard.dashboard_panels(
         _t(spark, root, "companies"),
         _t(spark, root, "stored_prices"),

@@ -45,9 +45,13 @@ def dashboard_panels(
 
 
 def dashboard_long(panels: dict[str, DataFrame]) -> DataFrame:
-    """Stack the panels: ``panel``, ``row_no`` within the panel is not kept, ``row`` as JSON."""
+    """Stack the panels: ``panel``, ``row`` as JSON and ``row_order``, by which a panel's rows sort.
+
+    Sorted rows lie in order over a panel's partitions, so ascending ids keep their order
+    without gathering a panel in one task.
+    """
     out = None
     for name, df in panels.items():
-        part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
+        part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"), F.monotonically_increasing_id().alias("row_order"))
         out = part if out is None else out.unionByName(part)
     return out
