@@ -190,7 +190,6 @@ def run_fetches(
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         used: dict[tuple[str, int], int] = {}
         for batch in batches:
-            out = []
             for req in batch.to_dict("records"):
                 lane = (req["source"], req["lane"])
                 step = req["interval_s"]
@@ -221,7 +220,7 @@ def run_fetches(
                 except Exception as exc:
                     status, error = "failed", f"{type(exc).__name__}: {exc}"
                 sent_at = pd.Timestamp(int(sent * 1_000_000), unit="us", tz="UTC")
-                out.append({**request, "sent_at": sent_at, "status": status, "body": body, "error": error})
-            yield pd.DataFrame(out, columns=FETCH_RESULT_SCHEMA.fieldNames())
+                row = {**request, "sent_at": sent_at, "status": status, "body": body, "error": error}
+                yield pd.DataFrame([row], columns=FETCH_RESULT_SCHEMA.fieldNames())
 
     return ordered.mapInPandas(send, FETCH_RESULT_SCHEMA)

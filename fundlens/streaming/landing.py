@@ -28,6 +28,8 @@ FIN_COLUMNS = [f.name for f in schemas.STORED_FINANCIALS.fields]
 
 #: Files count however late they arrive; the file source skips those over a week older than the newest by default.
 MAX_FILE_AGE = "36500d"
+#: Micro-batches of streamed financials that are read one by one before they are compacted.
+COMPACT_AFTER = 50
 
 
 def _refuse_replaced_file(spark: SparkSession, status, checkpoint: str) -> None:
@@ -76,8 +78,8 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.parquet(f"{output.rstrip('/')}/batch_id={batch_id}/run={uuid.uuid4().hex}")
 
 
-def committed_batches(spark: SparkSession, output: str) -> list[tuple[int, str]]:
-    """``(batch_id, folder)`` of each batch's first committed run, in batch order.
+def committed_batches(spark: SparkSession, output: str, after: int = -1) -> list[tuple[int, str]]:
+    """``(batch_id, folder)`` of each later batch's first committed run, in batch order.
 
     A run counts once its ``_SUCCESS`` marker exists. The listing covers the
     batch folders only, one entry per micro-batch.
@@ -90,7 +92,7 @@ def committed_batches(spark: SparkSession, output: str) -> list[tuple[int, str]]
     found: list[tuple[int, str]] = []
     for b in fs.listStatus(root):
         name = b.getPath().getName()
-        if not (b.isDirectory() and name.startswith("batch_id=")):
+        if not (b.isDirectory() and name.startswith("batch_id=")) or int(name.split("=", 1)[1]) <= after:
             continue
         runs = sorted(
             r.getPath().toString()
@@ -102,9 +104,9 @@ def committed_batches(spark: SparkSession, output: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
-def read_batches(spark: SparkSession, output: str, latest_only: bool = False) -> DataFrame | None:
-    """The committed micro-batches under ``output`` with their ``batch_id``."""
-    batches = committed_batches(spark, output)
+def read_batches(spark: SparkSession, output: str, latest_only: bool = False, after: int = -1) -> DataFrame | None:
+    """The committed micro-batches under ``output`` past number ``after``, with their ``batch_id``."""
+    batches = committed_batches(spark, output, after)
     if not batches:
         return None
     if latest_only:
@@ -257,11 +259,38 @@ def read_latest_close(spark: SparkSession, output: str) -> DataFrame:
     return latest.drop("batch_id")
 
 
-def read_streamed_financials(spark: SparkSession, output: str) -> DataFrame:
-    """The current streamed financials: the newest version of each period."""
-    versions = read_batches(spark, output)
-    if versions is None:
+def _snapshots_path(output: str) -> str:
+    return f"{output.rstrip('/')}/_snapshots"
+
+
+def _snapshot_batch(spark: SparkSession, output: str) -> int:
+    """Number of the last batch that the newest snapshot holds; -1 without one."""
+    return max((n for n, _ in committed_batches(spark, _snapshots_path(output))), default=-1)
+
+
+def compact_streamed_financials(spark: SparkSession, output: str) -> None:
+    """Write the newest version of every period as a snapshot, which readers take instead of the batches so far.
+
+    The batches stay where they are; a snapshot that was not finished does not count.
+    """
+    batches = committed_batches(spark, output, _snapshot_batch(spark, output))
+    if batches:
+        write_batch(read_streamed_financials(spark, output, batches[-1][0]), _snapshots_path(output), batches[-1][0])
+
+
+def read_streamed_financials(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """The streamed financials, by default as of now: the newest version of each period.
+
+    ``upto`` leaves out batches past that number.
+    """
+    held = _snapshot_batch(spark, output)
+    parts = [read_batches(spark, _snapshots_path(output), latest_only=True), read_batches(spark, output, after=held)]
+    parts = [p for p in parts if p is not None]
+    if not parts:
         return spark.createDataFrame([], schemas.STORED_FINANCIALS)
+    versions = reduce(DataFrame.unionByName, parts)
+    if upto is not None:
+        versions = versions.where(F.col("batch_id") <= upto)
     key = ["ticker", "metric", "period_start", "period_end"]
     rest = [c for c in FIN_COLUMNS if c not in key]
     newest = versions.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))
@@ -272,11 +301,13 @@ def publish_streamed_financials(spark: SparkSession, output: str, store: str) ->
     """Bring ``stored_financials`` up to date with the streamed periods; returns the rows written.
 
     Run it after a stream trigger (for example when an ``availableNow`` run
-    ends). New periods are appended. Where a later arrival improved a published
+    ends); once in :data:`COMPACT_AFTER` batches it compacts them too. New periods are appended. Where a later arrival improved a published
     period, a new version of the table replaces it, so the store does not depend
     on how often this runs. A rerun writes nothing.
     """
     key = ["ticker", "metric", "period_start", "period_end"]
+    if len(committed_batches(spark, output, _snapshot_batch(spark, output))) >= COMPACT_AFTER:
+        compact_streamed_financials(spark, output)
     current = read_streamed_financials(spark, output)
     stored = scan_table(spark, store, "stored_financials", missing_ok=True)
     held = stored.select(*key, F.struct(*FIN_COLUMNS).alias("held")).distinct()

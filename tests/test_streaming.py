@@ -117,6 +117,26 @@ def test_better_entry_replaces_a_published_period(spark, scratch):
     assert got == bag([("Revenue", 100), ("NetIncomeLoss", 7)])
 
 
+def test_compacted_financials_read_the_same(spark, scratch, monkeypatch):
+    out, store = os.path.join(scratch, "out"), os.path.join(scratch, "store")
+    row = lambda year, amount: ("AAA", "Revenue", d(f"{year}-01-01"), d(f"{year}-12-31"), amount, year, "10-K")
+    batch = lambda number, *rows: streams.write_batch(table(spark, "stored_financials", list(rows)), out, number)
+    current = lambda: sorted(r["amount"] for r in streams.read_streamed_financials(spark, out).collect())
+    streams.compact_streamed_financials(spark, out)  # nothing to compact yet
+    assert current() == []
+    batch(0, row(2020, 1), row(2021, 2))
+    batch(1, row(2021, 3))
+    streams.compact_streamed_financials(spark, out)
+    assert current() == [1, 3]
+    assert all("_snapshots" in f for f in streams.read_streamed_financials(spark, out).inputFiles())
+    batch(2, row(2020, 4))
+    assert current() == [3, 4]
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 1)
+    assert streams.publish_streamed_financials(spark, out, store).count() == 2
+    assert [n for n, _ in streams.committed_batches(spark, f"{out}/_snapshots")] == [1, 2]
+    assert current() == [3, 4]
+
+
 def test_old_file_is_read(spark, scratch):
     landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
     _deliver(spark, landing, DELIVERIES[0])
