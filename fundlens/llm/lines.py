@@ -25,7 +25,7 @@ SHINGLE = 8
 ROWS = 5
 BANDS = 12
 #: Lines compared with each other at once; larger groups are compared tile by tile.
-TILE = 2048
+TILE = 8192
 #: Bytes of text whose lines are held at once, and characters whose shingles are.
 SLICE = 2_000_000
 CHARACTERS = 250_000
@@ -124,27 +124,54 @@ def _candidates(given: DataFrame) -> DataFrame:
     return given.mapInArrow(bands, "bucket int, key binary, id binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
 
 
+def _sharing(values: np.ndarray, starts: np.ndarray, own: int, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set, and the later ones (or those after the first ``own``) that may be similar to it.
+
+    Two similar sets share one of the few rarest values that either has: all but the share
+    ``similarity`` of its values, and one more. Sets that share none are not returned.
+    """
+    n = len(starts)
+    sizes = np.diff(np.r_[starts, len(values)])
+    line = np.repeat(np.arange(n), sizes)
+    _, value, count = np.unique(values, return_inverse=True, return_counts=True)
+    rarity = np.empty(len(count), np.int64)
+    rarity[np.argsort(count, kind="stable")] = np.arange(len(count))
+    # Sorting by line first leaves every set in its place.
+    rare = np.sort(line * len(count) + rarity[value]) - line * len(count)
+    few = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+    kept = np.arange(len(values)) - starts[line] < few[line]
+    held = np.sort(rare[kept] * n + line[kept])
+    line = held % n
+    begin = np.searchsorted(held, held - line + own) if own < n else np.arange(1, len(held) + 1)
+    end = np.searchsorted(held, held - line + n)
+    use = np.flatnonzero((line < own) & (begin < end))
+    use = use[np.argsort(line[use], kind="stable")]
+    edges = np.flatnonzero(np.r_[True, line[use][1:] != line[use][:-1], True]) if len(use) else np.empty(0, np.int64)
+    begin, end = begin[use].tolist(), end[use].tolist()
+    for x, y in zip(edges.tolist(), edges[1:].tolist(), strict=False):
+        yield int(line[use[x]]), np.concatenate([line[a:b] for a, b in zip(begin[x:y], end[x:y], strict=True)])
+
+
 def similar(values: np.ndarray, starts: np.ndarray, own: int, component: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
     """Links that join all pairs of sets with a Jaccard similarity of ``similarity`` or more.
 
     ``values`` holds the sets one after another, each sorted, beginning at ``starts``.
     Pairs are formed within the sets, or between the first ``own`` and the others if
     there are others. Sets with equal numbers in ``component`` are known to be joined, and
-    a set is compared with those not joined to it yet.
+    a set is compared with those not joined to it yet that share a rare value with it.
     """
-    n, component = len(starts), component.copy()
+    component = component.copy()
     sizes = np.diff(np.r_[starts, len(values)])
-    line = np.repeat(np.arange(n), sizes)
-    for i in range(own):
-        first = own if own < n else i + 1
-        unlike = component[first:] != component[i]
-        if not unlike.any():
+    for i, near in _sharing(values, starts, own, similarity):
+        near = np.unique(near[component[near] != component[i]])
+        if not len(near):
             continue
-        mine, rest = values[starts[i] : starts[i] + sizes[i]], values[starts[first] :]
+        mine, size = values[starts[i] : starts[i] + sizes[i]], sizes[near]
+        ends = np.cumsum(size)
+        rest = values[np.repeat(starts[near] - ends + size, size) + np.arange(ends[-1])]
         hit = mine[np.minimum(np.searchsorted(mine, rest), len(mine) - 1)] == rest
-        shared = np.bincount(line[starts[first] :][hit] - first, minlength=n - first)
-        close = unlike & (shared >= similarity * (sizes[first:] + sizes[i] - shared))
-        for j in (np.flatnonzero(close) + first).tolist():
+        shared = np.add.reduceat(hit, ends - size, dtype=np.int64)
+        for j in near[shared >= similarity * (size + sizes[i] - shared)].tolist():
             if component[j] != component[i]:
                 component[component == component[j]] = component[i]
                 yield i, j
@@ -203,13 +230,15 @@ def _verified(given: DataFrame, lines: DataFrame, candidates: DataFrame, similar
     texts = settled(given.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(fetch, "component long, id long, text string"))
     tiles = settled(candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n")))
     compared = tiles.agg(F.sum(F.col("tiles") * F.col("n"))).first()[0] or 0
-    buckets = max(int(given.sparkSession.conf.get("spark.sql.shuffle.partitions")), compared // 5_000 + 1)
+    partitions = int(given.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, compared // 5_000 + 1)
     part = F.pmod(F.xxhash64("id"), "tiles").cast("int").alias("part")
     placed = texts.join(tiles, "component").select("component", "id", "text", "tiles", part)
 
     def compare(paired: DataFrame) -> DataFrame:
         dealt = paired.withColumn("bucket", F.pmod(F.xxhash64("component", "i", "j"), F.lit(buckets)))
-        return dealt.groupBy("bucket").applyInArrow(lambda t: _compare(t, similarity), "a long, b long")
+        # A fixed number of partitions: these rows are few but take long, so Spark must not merge them by size.
+        return dealt.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(lambda t: _compare(t, similarity), "a long, b long")
 
     columns = ["component", "id", "text", "part"]
     within = settled(compare(placed.select(*columns, F.col("part").alias("i"), F.col("part").alias("j"), F.col("id").alias("root"))))

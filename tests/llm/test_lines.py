@@ -89,6 +89,22 @@ def test_bands_find_similar_lines():
     assert (lines.band_keys(a) == lines.band_keys(b[1:] + b[:1])).any(1).mean() < 0.01
 
 
+def test_only_sets_with_a_rare_value_in_common_are_compared():
+    """Made-up sets: all share common values, and every tenth is nearly equal to the one before."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        own = set(rows[-1]) - {max(rows[-1])} if i % 10 == 9 else {*range(10), *rng.sample(range(100, 10**6), 30)}
+        rows.append(sorted(own))
+    values, starts = np.concatenate(rows).astype(np.uint64), np.cumsum([0, *map(len, rows[:-1])])
+    for own in (400, 199):
+        pairs = [(i, j) for i in range(own) for j in range(own if own < 400 else i + 1, 400)]
+        want = [(i, j) for i, j in pairs if len({*rows[i]} & {*rows[j]}) >= 0.8 * len({*rows[i]} | {*rows[j]})]
+        assert list(lines.similar(values, starts, own, np.arange(400), 0.8)) == want
+        assert sum(len(near) for _, near in lines._sharing(values, starts, own, 0.8)) < len(pairs) / 50
+    assert len(want) == 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.drop_repeated_lines(docs).collect() == []
