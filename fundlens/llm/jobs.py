@@ -30,11 +30,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def quality_scores(spark: SparkSession, root: str, most: int = 3000) -> DataFrame:
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document and whether training held it out (every fifth fold)."""
     docs, fold = _table(spark, root, "documents"), labelled.fold(F.col("doc_id"), 5)
     labels = _table(spark, root, "labels").where(fold != 0)
-    scored = quality.score(docs, quality.train(*labelled.sample(docs, labels, "quality", most)))
+    scored = quality.score(docs, quality.train_on(docs, labels, "quality"))
     return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 
 

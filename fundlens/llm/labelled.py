@@ -29,13 +29,15 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[l
     return pairs, counts.get(1, 0) / max(1, sum(counts.values()))
 
 
-def platt(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
+def platt(margins: np.ndarray, labels: np.ndarray, share: float, counts: np.ndarray | None = None) -> tuple[float, float]:
     """Slope and offset of the logistic curve from margins to the probability of label 1.
 
-    ``share`` is the share of label 1 where the scores will be used.
+    ``share`` is the share of label 1 where the scores will be used. Each margin counts
+    once, or as often as ``counts`` says.
     """
-    ones = labels.mean()
-    weight = np.where(labels == 1, share / max(ones, 1e-9), (1 - share) / max(1 - ones, 1e-9)) / len(labels)
+    ones = np.average(labels, weights=counts)
+    weight = np.where(labels == 1, share / max(ones, 1e-9), (1 - share) / max(1 - ones, 1e-9))
+    weight = weight / len(labels) if counts is None else weight * counts / counts.sum()
     x = np.stack([margins, np.ones(len(margins))], 1)
     w = np.zeros(2)
     for _ in range(50):

@@ -77,6 +77,23 @@ def test_quality_of_unseen_texts(spark):
     assert sum(by_id[i] == y for i, _, y in rows) >= 0.95 * len(rows)
 
 
+def test_every_labelled_text_counts(spark, monkeypatch):
+    """Trained on a table, in small groups."""
+    monkeypatch.setattr(quality, "GROUP", 100)
+    rows = [(i, t, y) for i, (t, y) in enumerate(prose(random.Random(1), 400))]
+    docs = spark.createDataFrame([*rows, (900, None, 1), (None, "abc", 1)], "doc_id long, text string, good int")
+    model = quality.train_on(docs, docs, "good")
+    unseen = prose(random.Random(2), 200)
+    scores = model.score(model.rank(quality.features([t for t, _ in unseen])))
+    assert sum((s >= quality.LIMIT) == y for s, (_, y) in zip(scores, unseen, strict=True)) >= 190
+    every = quality.features([t for _, t, _ in rows])
+    assert model.centre == pytest.approx(every.mean(0))
+    assert model.scale == pytest.approx(every.std(0) + 1e-6)
+    assert abs(sum(model.rank(every) >= model.quantile) - 300) <= 3
+    for texts, labels in ((docs, docs.where("good = 1")), (docs.limit(0), docs)):
+        assert not quality.train_on(texts, labels, "good").weights.any()
+
+
 def test_models_without_both_labels_are_constant():
     texts = [("some text", 1), ("other text", 1), ("third", 1)]
     assert toxicity.train(texts, 0.2).score(toxicity.train(texts, 0.2).margins(["some"])) == pytest.approx(0.2)
