@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from fundlens.functions.exprs import nan_to_null
 from fundlens.operators.events import simple_returns
 
-#: Tickers per block of the peer search. Two blocks with 9,000 days each take about 30 MB.
-PEER_BLOCK = 128
+#: Most tickers per block of the peer search. Every ticker's returns are sent out once per block,
+#: so few large blocks keep the shuffle small. Two blocks with 9,000 days each take about 220 MB.
+PEER_BLOCK = 1024
+#: Blocks there are at least, of no less than so many tickers, so that a small search is shared out too.
+PEER_BLOCKS, LEAST_PEERS = 4, 32
+#: Days whose returns are compared at once.
+DAYS = 512
 
 
 def sector_index(prices: DataFrame, companies: DataFrame) -> DataFrame:
@@ -62,25 +67,44 @@ def event_date_ranking(prices: DataFrame, events: DataFrame, window: int = 5, ne
     return means.join(dates, "trade_date").select("trade_date", "n_tickers", "mean_return", F.cume_dist().over(strength).alias("share_as_large"), "event_date", "event_near")
 
 
-def _correlations(x: np.ndarray, y: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Correlation and shared days of every row of ``x`` with every row of ``y``; NaN where a pair doesn't count."""
-    has_x, has_y = ~np.isnan(x), ~np.isnan(y)
+def _dense(days: list[np.ndarray], returns: list[np.ndarray], calendar: np.ndarray) -> np.ndarray:
+    """One row per ticker and one column per day of ``calendar``; NaN where a ticker has no return."""
+    values = np.full((len(days), len(calendar)), np.nan)
+    for i, (at, r) in enumerate(zip(days, returns, strict=True)):
+        a, b = np.searchsorted(at, (calendar[0], calendar[-1] + 1))
+        values[i, np.searchsorted(calendar, at[a:b])] = r[a:b]
+    return values
+
+
+def _correlations(x: tuple[list, list], y: tuple[list, list], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Correlation and shared days of every ticker of ``x`` with every one of ``y``; NaN where a pair doesn't count.
+
+    Both are lists of the tickers' days, ascending, and returns. The sums over shared days
+    are added up over parts of the calendar, so only a part is held as a matrix.
+    """
+    calendar = np.unique(np.concatenate([*x[0], *y[0]]))
     # Taking off each ticker's own mean first keeps the digits of the sums below.
-    flat_x = np.where(has_x, x - np.nanmean(x, axis=1, keepdims=True), 0.0)
-    flat_y = np.where(has_y, y - np.nanmean(y, axis=1, keepdims=True), 0.0)
-    has_x, has_y = has_x.astype(float), has_y.astype(float)
-    n = has_x @ has_y.T
+    mean_x, mean_y = (np.array([r.mean() for r in side[1]])[:, None] for side in (x, y))
+    n, sum_x, sum_y, square_x, square_y, products = np.zeros((6, len(x[0]), len(y[0])))
+    for k in range(0, len(calendar), DAYS):
+        part_x, part_y = (_dense(*side, calendar[k : k + DAYS]) for side in (x, y))
+        has_x, has_y = (~np.isnan(part_x)).astype(float), (~np.isnan(part_y)).astype(float)
+        flat_x, flat_y = np.nan_to_num(part_x - mean_x), np.nan_to_num(part_y - mean_y)
+        n += has_x @ has_y.T
+        sum_x += flat_x @ has_y.T
+        sum_y += has_x @ flat_y.T
+        square_x += (flat_x**2) @ has_y.T
+        square_y += has_x @ (flat_y**2).T
+        products += flat_x @ flat_y.T
     shared = np.maximum(n, 1)
-    sum_x, sum_y = flat_x @ has_y.T, has_x @ flat_y.T
-    square_x, square_y = (flat_x**2) @ has_y.T, has_x @ (flat_y**2).T
     var_x, var_y = square_x - sum_x**2 / shared, square_y - sum_y**2 / shared
     with np.errstate(divide="ignore", invalid="ignore"):
-        found = (flat_x @ flat_y.T - sum_x * sum_y / shared) / np.sqrt(var_x * var_y)
+        found = (products - sum_x * sum_y / shared) / np.sqrt(var_x * var_y)
     found[n < least] = np.nan
     # Where hardly any spread is left, only the values themselves tell whether a ticker stood still.
     for i, j in np.argwhere((n >= least) & ((var_x <= 1e-8 * square_x) | (var_y <= 1e-8 * square_y))):
-        both = ~np.isnan(x[i]) & ~np.isnan(y[j])
-        a, b = x[i, both], y[j, both]
+        _, at_x, at_y = np.intersect1d(x[0][i], y[0][j], assume_unique=True, return_indices=True)
+        a, b = x[1][i][at_x], y[1][j][at_y]
         found[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) > 0 and np.ptp(b) > 0 else np.nan
     return np.clip(found, -1, 1), n.astype(int)
 
@@ -105,9 +129,10 @@ def closest_peers(prices: DataFrame, count: int = 10, least_days: int = 250, blo
     peers leave it.
     """
     day = F.struct(F.unix_date("trade_date").alias("day"), "r")
-    series = simple_returns(prices).groupBy("ticker").agg(F.collect_list(day).alias("_s")).where(F.size("_s") >= least_days)
+    series = simple_returns(prices).groupBy("ticker").agg(F.sort_array(F.collect_list(day)).alias("_s")).where(F.size("_s") >= least_days)
     series = series.select("ticker", F.col("_s.day").alias("days"), F.col("_s.r").alias("returns"))
-    blocks = max(1, -(-prices.select("ticker").distinct().count() // block))
+    tickers = prices.select("ticker").distinct().count()
+    blocks = max(1, -(-tickers // block), min(PEER_BLOCKS, tickers // LEAST_PEERS))
     own, other = F.col("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
     dealt = series.withColumn("own", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")).select("*", other)
     pairs = dealt.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")}).drop("other")
@@ -115,15 +140,12 @@ def closest_peers(prices: DataFrame, count: int = 10, least_days: int = 250, blo
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         low, high = key
         rows = rows.sort_values("ticker", ignore_index=True)
-        calendar = np.unique(np.concatenate(rows["days"].to_numpy()))
-        values = np.full((len(rows), len(calendar)), np.nan)
-        for i, (at, r) in enumerate(zip(rows["days"], rows["returns"], strict=True)):
-            values[i, np.searchsorted(calendar, at)] = r
         tickers, first = rows["ticker"].to_numpy(), (rows["own"] == low).to_numpy()
         second = first if low == high else ~first
         out: list[tuple] = []
         if first.any() and second.any():
-            found, n = _correlations(values[first], values[second], least_days)
+            one, two = ((rows["days"][side].tolist(), rows["returns"][side].tolist()) for side in (first, second))
+            found, n = _correlations(one, two, least_days)
             if low == high:
                 found = np.where(np.tri(len(found), dtype=bool), found.T, found)
                 np.fill_diagonal(found, np.nan)

@@ -135,3 +135,17 @@ def test_splits_are_applied_once(spark, scratch, monkeypatch):
     assert stored(plan.apply_share_splits(spark, scratch, first.union(split(spark, ("AAA", "2024-01-02", 0.5))))) == twice
     with pytest.raises(ValueError):
         plan.apply_share_splits(spark, scratch, split(spark, ("AAA", "2024-01-02", 0.0)))
+
+
+def test_peer_search_over_parts_of_the_calendar(monkeypatch):
+    """Made-up returns with gaps; sums over parts of the calendar give the plain correlation."""
+    monkeypatch.setattr(market, "DAYS", 7)
+    rng = np.random.default_rng(5)
+    days = [np.sort(rng.choice(90, 60, replace=False)) for _ in range(6)]
+    returns = [rng.normal(size=60) for _ in days]
+    found, n = market._correlations((days[:2], returns[:2]), (days[2:], returns[2:]), 10)
+    for i in range(2):
+        for j in range(4):
+            _, a, b = np.intersect1d(days[i], days[j + 2], return_indices=True)
+            assert n[i, j] == len(a)
+            assert abs(found[i, j] - np.corrcoef(returns[i][a], returns[j + 2][b])[0, 1]) < 1e-9
