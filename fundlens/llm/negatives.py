@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.blocks import small_batches
 from fundlens.session import settled
 
 #: Code words per half, rows per index, queries per task and rows scored between two looks at the bounds.
@@ -27,6 +28,12 @@ WORDS = 16
 INDEX_ROWS = 65_536
 BLOCK = 256
 STEP = 2_048
+#: Components per index (16 MB); indexes of long vectors have fewer rows.
+INDEX_SIZE = 2**22
+#: A copy of every index goes to each block of queries. Once there are this many pairs of an
+#: index and a block, blocks grow up to so many queries instead of becoming more.
+PAIRS = 32
+LARGEST_BLOCK = 4_096
 
 _INDEX = "shard int, ids binary, labels binary, queried binary, codes binary, vectors binary"
 _FOUND = "query long, positive long, positive_score long, other long, score long"
@@ -144,6 +151,16 @@ def negatives_of(index: MultiIndex, label: int, query: np.ndarray, positives: np
     return tops
 
 
+def index_count(rows: int, width: int) -> int:
+    """Indexes for ``rows`` vectors of ``width`` components."""
+    return math.ceil(max(1, rows) / max(1, min(INDEX_ROWS, INDEX_SIZE // width)))
+
+
+def block_count(queries: int, indexes: int) -> int:
+    """Blocks for ``queries`` that each meet all ``indexes``."""
+    return math.ceil(max(1, queries) / min(LARGEST_BLOCK, max(BLOCK, math.ceil(queries * indexes / PAIRS))))
+
+
 def _pack(table: pa.Table, books: tuple[np.ndarray, np.ndarray], width: int, scale: float) -> pa.Table:
     """One row with the vectors of a shard, each id once."""
     lists = table["embedding"].combine_chunks()
@@ -198,11 +215,14 @@ def hard_negatives(
     then vector. Shorter vectors are filled up with zeros. Other columns don't matter; an
     empty table gives no rows. Vectors whose inner products could pass 2**53 raise an error.
     """
+    small_batches(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
     given = vectors.select("vec_id", F.col("label").cast("long").alias("label"), "embedding", F.coalesce(queried, F.lit(False)).alias("queried"))
     given = given.where("vec_id is not null and label is not null and embedding is not null").where(finite)
     size = given.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"), F.count(F.when(F.col("queried"), 1)).alias("queries")).first()
-    width, shards, blocks = max(2, size["width"] or 0), math.ceil(max(1, size["n"]) / INDEX_ROWS), math.ceil(max(1, size["queries"]) / BLOCK)
+    width = max(2, size["width"] or 0)
+    shards = index_count(size["n"], width)
+    blocks = block_count(size["queries"], shards)
     learn = np.zeros((min(sample, size["n"]), width))
     for k, r in enumerate(given.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(sample).collect()):
         learn[k, : len(r["embedding"])] = r["embedding"]

@@ -55,6 +55,15 @@ def test_same_as_scoring_all_pairs(spark, monkeypatch, small):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+@pytest.mark.parametrize("width", [2, 64, 1024])
+def test_indexes_stay_small_and_are_copied_rarely(width):
+    """A task holds an index as one value, and every block of queries gets a copy of it."""
+    for rows in (0, 50_000, 600_000):
+        indexes = negatives.index_count(rows, width)
+        assert rows / indexes * width * 4 <= 2**24
+        assert 1 <= negatives.block_count(rows // 50, indexes) <= 5
+
+
 def test_search_stops_early():
     x = np.floor(256 * np.array([r[2] for r in made_up(4000, 4, 5)]))
     books = negatives.codebook(x[:, :2]), negatives.codebook(x[:, 2:])
