@@ -9,7 +9,9 @@ batch has for one bucket, as bytes; Spark shuffles the rows by bucket, and
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +29,24 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 6_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in smaller ones of about ``most`` bytes of text, so that their words fit in memory.
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system.
 
-    Spark uses a Python worker for task after task, so memory that earlier ones freed is
-    given back to the system first.
+    Spark uses a Python worker for task after task and keeps idle ones. The C library and
+    Arrow hold on to what is freed, so each worker would stay as large as its largest task.
     """
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 6_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones of about ``most`` bytes of text, so that their words fit in memory.
+
+    Freed memory is given back to the system before the first and after the last.
+    """
+    release_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64)
         part = np.cumsum(sizes) // most
@@ -42,6 +54,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 6_
         for a, b in zip(edges, edges[1:], strict=False):
             if b > a:
                 yield batch.slice(a, b - a)
+    release_memory()
 
 
 def bucket_count(docs: DataFrame, text: str, bytes_each: int) -> int:

@@ -116,6 +116,8 @@ def fill(queues: dict[str, _Queue], credit: dict[str, float], target: dict[str,
 
 
 def _pack_task(table: pa.Table, kind: type, target: dict[str, float], size: int, least: int, first: int, finish: bool) -> pa.Table:
+    encoder.cache_clear()  # All texts are encoded by now, and the words remembered take much memory.
+    blocks.release_memory()
     docs, credit = defaultdict(list), defaultdict(float)
     for row in table.to_pylist():
         if row["tokens"] is None:

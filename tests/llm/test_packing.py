@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -96,3 +97,12 @@ def test_words_encode_like_whole_texts(tokenizer):
 def test_empty_table(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.pack(docs, tokenizer).collect() == []
+
+
+def test_words_are_forgotten_once_all_texts_are_encoded(tokenizer):
+    with open(tokenizer) as f:
+        words = encoder(f.read())
+    row = {"shard": 0, "doc_id": 1, "start": 0, "doc_tokens": 3, "source": "web", "tokens": words.encode("two words", 1), "credit": None}
+    found = packing._pack_task(pa.Table.from_pylist([row]), words.kind, {"web": 1.0}, 2048, 128, 0, True)
+    assert found["length"].to_pylist() == [3]
+    assert encoder.cache_info().currsize == 0
