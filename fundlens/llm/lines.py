@@ -65,6 +65,29 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return values[inside], line[: len(values)][inside]
 
 
+def _cuts(sizes: np.ndarray) -> np.ndarray:
+    """Where to cut a row of things so that each part has about :data:`CHARACTERS` in all."""
+    part = np.cumsum(sizes) // CHARACTERS
+    return np.flatnonzero(part[1:] != part[:-1]) + 1
+
+
+def shingle_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, 40 bits each and sorted, one line after another, and where each begins.
+
+    The last start is the end of all. Few lines are hashed at once, as that takes many times their size.
+    """
+    cuts = [0, *_cuts(np.fromiter(map(len, lines), np.int64, len(lines))).tolist(), len(lines)]
+    sets = []
+    for x, y in zip(cuts, cuts[1:], strict=False):
+        hashes, line = shingles(lines[x:y])
+        keys = np.sort((line + x).astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24))
+        sets.append(keys[np.r_[True, keys[1:] != keys[:-1]]])
+    keys = np.concatenate(sets)
+    starts = np.searchsorted(keys, np.arange(len(lines) + 1).astype(np.uint64) << np.uint64(40))
+    keys &= np.uint64(2**40 - 1)
+    return keys, starts
+
+
 def band_keys(lines: list[str]) -> np.ndarray:
     """MinHash band keys, one row of :data:`BANDS` per line.
 
@@ -164,17 +187,20 @@ def similar(values: np.ndarray, starts: np.ndarray, own: int, component: np.ndar
     sizes = np.diff(np.r_[starts, len(values)])
     for i, near in _sharing(values, starts, own, similarity):
         near = np.unique(near[component[near] != component[i]])
-        if not len(near):
-            continue
-        mine, size = values[starts[i] : starts[i] + sizes[i]], sizes[near]
-        ends = np.cumsum(size)
-        rest = values[np.repeat(starts[near] - ends + size, size) + np.arange(ends[-1])]
-        hit = mine[np.minimum(np.searchsorted(mine, rest), len(mine) - 1)] == rest
-        shared = np.add.reduceat(hit, ends - size, dtype=np.int64)
-        for j in near[shared >= similarity * (size + sizes[i] - shared)].tolist():
-            if component[j] != component[i]:
-                component[component == component[j]] = component[i]
-                yield i, j
+        mine = values[starts[i] : starts[i] + sizes[i]]
+        for part in np.split(near, _cuts(sizes[near])):
+            part = part[component[part] != component[i]]
+            if not len(part):
+                continue
+            size = sizes[part]
+            ends = np.cumsum(size)
+            rest = values[np.repeat(starts[part] - ends + size, size) + np.arange(ends[-1])]
+            hit = mine[np.minimum(np.searchsorted(mine, rest), len(mine) - 1)] == rest
+            shared = np.add.reduceat(hit, ends - size, dtype=np.int64)
+            for j in part[shared >= similarity * (size + sizes[i] - shared)].tolist():
+                if component[j] != component[i]:
+                    component[component == component[j]] = component[i]
+                    yield i, j
 
 
 def _compare(table: pa.Table, similarity: float) -> pa.Table:
@@ -182,11 +208,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     table = table.sort_by([(c, "ascending") for c in ("component", "i", "j", "part", "id")])
     columns = [table[c].to_numpy() for c in ("component", "i", "j")]
     part, ids, root = (table[c].to_numpy() for c in ("part", "id", "root"))
-    hashes, line = shingles(table["text"].to_pylist())
-    keys = np.sort(line.astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24))
-    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-    starts = np.searchsorted(keys, np.arange(len(ids) + 1).astype(np.uint64) << np.uint64(40))
-    keys &= np.uint64(2**40 - 1)
+    keys, starts = shingle_sets(table["text"].to_pylist())
     edges = np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0), True]).tolist()
     a, b = [], []
     for x, y in zip(edges, edges[1:], strict=False):

@@ -108,3 +108,15 @@ def test_only_sets_with_a_rare_value_in_common_are_compared():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.drop_repeated_lines(docs).collect() == []
+
+
+def test_long_lines_are_hashed_few_at_a_time(monkeypatch):
+    whole, sizes = lines.shingles, []
+    monkeypatch.setattr(lines, "CHARACTERS", 1_000)
+    monkeypatch.setattr(lines, "shingles", lambda part: sizes.append(sum(map(len, part))) or whole(part))
+    texts = [f"{k} is the number of this line" * 4 for k in range(200)]
+    keys, starts = lines.shingle_sets(texts)
+    assert max(sizes) < 1_200
+    for k in (0, 57, 199):
+        own, _ = whole([texts[k]])
+        assert keys[starts[k] : starts[k + 1]].tolist() == sorted({int(h) >> 24 for h in own})
