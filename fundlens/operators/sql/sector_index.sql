@@ -1,4 +1,4 @@
--- The level is built up one day after the other.
+-- The growth since the start is built up one day after the other; the level starts at 100.
 WITH RECURSIVE
 closes AS (
     SELECT ticker, trade_date, min(close) AS close FROM stored_prices
@@ -14,10 +14,10 @@ days AS (
     FROM moves m JOIN (SELECT DISTINCT ticker, sector FROM companies) c USING (ticker)
     WHERE m.before <> 0 GROUP BY c.sector, m.trade_date
 ),
-levels AS (
-    SELECT *, 100 * (1 + index_return) AS level, greatest(100, 100 * (1 + index_return)) AS peak FROM days WHERE k = 1
+growths AS (
+    SELECT *, 1 + index_return AS growth, greatest(1, 1 + index_return) AS peak FROM days WHERE k = 1
     UNION ALL
-    SELECT d.*, l.level * (1 + d.index_return), greatest(l.peak, l.level * (1 + d.index_return))
-    FROM levels l JOIN days d ON d.sector IS NOT DISTINCT FROM l.sector AND d.k = l.k + 1
+    SELECT d.*, g.growth * (1 + d.index_return), greatest(g.peak, g.growth * (1 + d.index_return))
+    FROM growths g JOIN days d ON d.sector IS NOT DISTINCT FROM g.sector AND d.k = g.k + 1
 )
-SELECT sector, trade_date, n_tickers, index_return, level, (peak - level) * 100 / peak AS below_peak_pct FROM levels
+SELECT sector, trade_date, n_tickers, index_return, 100 * growth AS level, (100 * peak - 100 * growth) * 100 / (100 * peak) AS below_peak_pct FROM growths
